@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 def round2(col: Column) -> Column:
     """Round to 2 decimals, half away from zero, as a double.
 
-    F.round rounds the shortest decimal form of a double half-up, so 0.125 gives 0.13
-    and -0.125 gives -0.13.
+    Means of decimal data carry binary noise (1778.545 may be computed as
+    1778.5449999999998); rounding to 9 places first removes that noise, so a true
+    half rounds away from zero: 1778.545 gives 1778.55 and -0.125 gives -0.13.
     """
-    return F.round(col.cast("double"), 2)
+    return F.round(F.round(col.cast("double"), 9), 2)
 
 
 def nan_to_null(col: Column) -> Column:

@@ -27,7 +27,7 @@ from liftoff.operators.validation import (
     validate_columns,
 )
 from liftoff.session import materialize
-from liftoff.sources.catalog import store_table
+from liftoff.sources.catalog import qualified, store_table
 from liftoff.sources.csv import read_csv, write_csv
 
 # The ten standard reports over enhanced launches, by output name.
@@ -187,7 +187,7 @@ def merge_corrections_in_place(spark: SparkSession, table: str, corrections: Dat
     overwritten while it is being read), then replace the table. Applying the same
     corrections again leaves the table unchanged.
     """
-    merged = materialize(merge_corrections(spark.table(table), corrections), "merged-launches")
+    merged = materialize(merge_corrections(spark.table(qualified(spark, table)), corrections), "merged-launches")
     return store_table(merged, table, "replace")
 
 
@@ -208,6 +208,7 @@ def incremental_load(
     exactly once. Pending batches are committed in month order, up to
     ``batches_per_commit`` months per commit.
     """
+    target = qualified(spark, target)
     staged = launches.withColumn("load_batch", month_start(F.col("recorded_at")))
     try:
         done = spark.read.parquet(progress_path).agg(F.max("load_batch")).first()[0]

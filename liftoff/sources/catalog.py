@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # How a write treats an existing table.
@@ -15,13 +17,15 @@ class TableExistsError(RuntimeError):
 def store_table(df: DataFrame, name: str, mode: str = "replace", partition_by: list[str] | None = None) -> DataFrame:
     """Store df as a catalog table and return the stored table.
 
-    mode ``replace`` leaves exactly these rows, ``append`` adds them after the rows
+    Bare names go to the jobs' database (see session_database). Mode
+    ``replace`` leaves exactly these rows, ``append`` adds them after the rows
     already stored, ``fail`` raises TableExistsError and leaves an existing table
     untouched. Column names and types are kept.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; use one of {sorted(WRITE_MODES)}")
     spark = df.sparkSession
+    name = qualified(spark, name)
     if mode == "fail" and spark.catalog.tableExists(name):
         raise TableExistsError(f"table {name} already exists")
     writer = df.write.mode(WRITE_MODES[mode]).format("parquet")
@@ -33,7 +37,7 @@ def store_table(df: DataFrame, name: str, mode: str = "replace", partition_by: l
 
 def table_scan(spark: SparkSession, name: str = "enhanced_launches") -> DataFrame:
     """The whole stored table."""
-    return spark.table(name)
+    return spark.table(qualified(spark, name))
 
 
 def sql_query(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
@@ -42,3 +46,23 @@ def sql_query(spark: SparkSession, text: str, args: dict | None = None) -> DataF
     Errors propagate: a failed query never turns into an empty result.
     """
     return spark.sql(text, args=args or {})
+
+
+def session_database(spark: SparkSession) -> str:
+    """The database jobs store their tables in.
+
+    ``liftoff.database`` names it when set (e.g. a database of a shared metastore);
+    otherwise each session gets a new database of its own, so its tables never
+    collide with folders left by other sessions.
+    """
+    name = spark.conf.get("liftoff.database", None)
+    if not name:
+        name = f"liftoff_{uuid.uuid4().hex[:12]}"
+        spark.conf.set("liftoff.database", name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+    return name
+
+
+def qualified(spark: SparkSession, table: str) -> str:
+    """``database.table`` in the jobs' database (names already qualified pass through)."""
+    return table if "." in table else f"`{session_database(spark)}`.`{table}`"
