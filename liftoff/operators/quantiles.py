@@ -18,7 +18,8 @@ Everything is a lazy, deterministic DataFrame plan: recomputing any part after a
 executor loss yields the same buckets and ranks.
 
 Quantiles interpolate linearly between order statistics at position p * (n - 1),
-which is the exact median (mean of the two middle values) at p = 0.5.
+which is the exact median (mean of the two middle values) at p = 0.5; the
+arithmetic follows pandas/numpy step for step (see ``interpolate``).
 """
 
 from __future__ import annotations
@@ -130,13 +131,26 @@ def exact_quantiles(
     out = [F.col(k) for k in keys] + [F.col("n")]
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("n") - 1).cast("double")
-        frac = pos - F.floor(pos)
-        lo = F.col(f"_lo_{name}")
-        hi_v = F.coalesce(F.col(f"_hi_{name}"), lo)
-        out.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi_v - lo)).alias(name))
+        out.append(interpolate(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), pos - F.floor(pos), p).alias(name))
     return grouped.select(*out)
 
 
+def interpolate(lo: Column, hi: Column, frac: Column, p: float) -> Column:
+    """Value at fraction ``frac`` between neighbouring order statistics ``lo`` and ``hi``.
+
+    Uses the same floating-point steps as pandas/numpy so results agree to the last
+    bit: the median (p = 0.5) is the mean of the two middle values, other quantiles
+    step from the nearer neighbour (lo + d*t below one half, hi - d*(1-t) above).
+    """
+    hi = F.coalesce(hi, lo)
+    d = hi - lo
+    if p == 0.5:
+        between = (lo + hi) / F.lit(2.0)
+    else:
+        between = F.when(frac < 0.5, lo + d * frac).otherwise(hi - d * (F.lit(1.0) - frac))
+    return F.when(frac == 0, lo).otherwise(between)
+
+
 def approx_quantiles(
     df: DataFrame,
     keys: Sequence[str],

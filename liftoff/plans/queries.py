@@ -28,8 +28,13 @@ from liftoff.operators import (
 from liftoff.operators.corrections import merge_corrections
 from liftoff.operators.model import launch_success_scores
 from liftoff.plans import inputs, jobs
-from liftoff.sources.catalog import store_table
+from liftoff.session import scratch_path
+from liftoff.sources.catalog import qualified, store_table
 from liftoff.sources.csv import read_csv, write_csv
+from liftoff.sources.tables import LAUNCH_CORRECTIONS, LAUNCHES, table_path
+from liftoff.streaming import jobs as streams
+from liftoff.streaming.sinks import UpsertLog
+from liftoff.streaming.sources import parquet_stream
 
 
 # --- ingest, enrichment and quality ---------------------------------------------
@@ -373,3 +378,56 @@ def mission_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrections_applied(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed launches with the corrections applied (no table written)."""
     return merge_corrections(inputs.launches(spark, data_dir), inputs.corrections(spark, data_dir))
+
+
+# --- streaming (each run reads everything available now, then returns the final state) --
+
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    """(checkpoint location, unique suffix) for one run of a streaming query."""
+    path = scratch_path(spark, name)
+    return f"{path}/checkpoint", path.rsplit("-", 1)[-1]
+
+
+def streaming_monthly_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly launch counts kept current as launch records stream in."""
+    checkpoint, run = _stream_run(spark, "stream-monthly")
+    table = f"stream_monthly_launches_{run}"
+    stream = parquet_stream(spark, table_path(data_dir, LAUNCHES))
+    streams.await_completion(streams.start_monthly_launches(stream, table, checkpoint))
+    return spark.table(qualified(spark, table))
+
+
+def streaming_rocket_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-rocket launch, success and failure counters."""
+    checkpoint, run = _stream_run(spark, "stream-rockets")
+    table = f"stream_rocket_counters_{run}"
+    stream = parquet_stream(spark, table_path(data_dir, LAUNCHES))
+    streams.await_completion(streams.start_rocket_counters(stream, table, checkpoint))
+    return spark.table(qualified(spark, table))
+
+
+def streaming_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality counters per arrival day of the launch stream."""
+    checkpoint, _ = _stream_run(spark, "stream-quality")
+    log = UpsertLog(checkpoint.rsplit("/", 1)[0] + "/counters", ["arrival_day"])
+    stream = parquet_stream(spark, table_path(data_dir, LAUNCHES))
+    streams.await_completion(streams.start_quality_counters(stream, log, checkpoint))
+    return log.resolve(spark)
+
+
+def streaming_launch_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each launch emitted once, as its first-arriving version."""
+    checkpoint, _ = _stream_run(spark, "stream-dedup")
+    sink = streams.FirstArrivalSink(checkpoint.rsplit("/", 1)[0] + "/launches")
+    stream = parquet_stream(spark, table_path(data_dir, LAUNCHES))
+    streams.await_completion(streams.start_launch_dedup(stream, sink, checkpoint))
+    return sink.read(spark)
+
+
+def streaming_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches kept current as corrections stream in (correction states upserted per batch)."""
+    checkpoint, _ = _stream_run(spark, "stream-corrections")
+    log = UpsertLog(checkpoint.rsplit("/", 1)[0] + "/states", ["launch_id"])
+    stream = parquet_stream(spark, table_path(data_dir, LAUNCH_CORRECTIONS))
+    streams.await_completion(streams.start_corrections_upsert(stream, log, checkpoint))
+    return streams.current_launches(inputs.launches(spark, data_dir), log)

@@ -15,6 +15,10 @@ from liftoff.operators.ingest import clean_missing
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# The CSV parser reports an unquoted empty field (how nulls are written) as this
+# marker and a quoted "" as an empty string; only the marker is read as null.
+_NULL_MARK = "\u0000null\u0000"
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -52,7 +56,12 @@ def read_csv(
     ``null_tokens`` turns the missing-value tokens (NA, None, ...) and NaN into nulls,
     as raw input files need.
     """
-    reader = spark.read.options(**_COMMON).option("multiLine", "true").option("mode", "FAILFAST")
+    reader = (
+        spark.read.options(**_COMMON)
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .option("nullValue", _NULL_MARK)
+    )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     df = reader.csv(path)
     return clean_missing(df) if null_tokens else df
