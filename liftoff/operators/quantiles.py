@@ -8,11 +8,11 @@ in one executor's memory. The exact method here is a distributed rank selection:
    keyed on group *and* value, so a hot group spreads over all tasks);
 2. give every value an order-preserving bucket (its binary exponent and the top 12
    mantissa bits), so one group's values split into many narrow, deterministic ranges;
-3. a per-(group, bucket) count summary with running offsets, plus running counts of
-   the distinct values inside each (group, bucket), give every distinct value its
-   global rank interval within its group;
-4. only the values whose rank interval holds a target rank survive, so the final
-   per-group aggregate sees a few rows per group.
+3. a per-(group, bucket) histogram with running offsets tells which few buckets
+   hold the target ranks;
+4. only the distinct values of those buckets are ranked (a window inside each
+   bucket), and the values whose rank interval holds a target rank survive, so
+   the final per-group aggregate sees a few rows per group.
 
 Everything is a lazy, deterministic DataFrame plan: recomputing any part after an
 executor loss yields the same buckets and ranks.
@@ -48,14 +48,6 @@ def order_bucket(v: Column) -> Column:
     return F.when(v > 0, mag(v)).when(v < 0, -mag(-v)).otherwise(F.lit(0).cast("long"))
 
 
-def _on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for k in cols:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -68,39 +60,50 @@ def exact_quantiles(
     entry of ``probs`` (name -> probability). Null values are ignored; groups with no
     value give no row. Null keys form their own groups. With no keys the whole
     frame is one group.
+
+    The group travels as one struct column (struct equality treats null fields as
+    equal), so joins on it need no null-safe rewriting. Only the distinct-value
+    counts of the buckets that hold a target rank are sorted.
     """
     keys = list(keys)
-    vals = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
+    group = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
+    vals = df.select(group.alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     counts = (
-        vals.groupBy(*keys, "_v")
+        vals.groupBy("_g", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", order_bucket(F.col("_v")))
     )
 
-    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = counts.withColumn("_upto", F.sum("_c").over(within))
-
-    # Bucket totals come from frames already clustered by (keys, bucket): no shuffle.
-    per_bucket = cum.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # Histogram of each group over its buckets, with running offsets: one row per
+    # (group, bucket), bounded by the bucket resolution rather than the data.
+    per_bucket = counts.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys],
-        F.col("_b").alias("_ob"),
+        "_g",
+        "_b",
+        "_bc",
         F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"),
-        F.sum("_bc").over(Window.partitionBy(*keys)).alias("_n"),
+        F.sum("_bc").over(Window.partitionBy("_g")).alias("_n"),
     )
+    ranks = [(p, upper) for p in probs.values() for upper in (False, True)]
+
+    def rank_of(p: float, upper: bool) -> Column:
+        pos = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
+        r = F.floor(pos).cast("long") + 1
+        return r + 1 if upper else r
 
-    cond = cum["_b"] == offsets["_ob"]
-    for k in keys:
-        cond = cond & cum[k].eqNullSafe(offsets[f"_o_{k}"])
-    joined = cum.join(offsets, cond)
-    hi = F.col("_off") + F.col("_upto")
-    ranked = joined.select(
-        *keys,
+    in_bucket = None
+    for p, upper in ranks:
+        r = rank_of(p, upper)
+        c = (F.col("_off") < r) & (r <= F.col("_off") + F.col("_bc"))
+        in_bucket = c if in_bucket is None else in_bucket | c
+    # Only the few buckets holding a target rank are opened up value by value.
+    targets = offsets.where(in_bucket).select("_g", "_b", "_off", "_n")
+    opened = counts.join(targets, ["_g", "_b"])
+    within = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hi = F.col("_off") + F.sum("_c").over(within)
+    ranked = opened.select(
+        "_g",
         "_v",
         (hi - F.col("_c")).alias("_lo"),  # ranks (_lo, _hi] hold this value
         hi.alias("_hi"),
@@ -126,9 +129,9 @@ def exact_quantiles(
     for name, p in probs.items():
         aggs.append(F.max(F.when(covers(target(p, False)), F.col("_v"))).alias(f"_lo_{name}"))
         aggs.append(F.max(F.when(covers(target(p, True)), F.col("_v"))).alias(f"_hi_{name}"))
-    grouped = picked.groupBy(*keys).agg(*aggs)
+    grouped = picked.groupBy("_g").agg(*aggs)
 
-    out = [F.col(k) for k in keys] + [F.col("n")]
+    out = [F.col(f"_g.{k}").alias(k) for k in keys] + [F.col("n")]
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("n") - 1).cast("double")
         out.append(interpolate(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), pos - F.floor(pos), p).alias(name))
