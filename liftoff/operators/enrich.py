@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from liftoff.operators.quantiles import exact_quantiles
 from liftoff.operators.validation import LAUNCH_REQUIRED, ROCKET_REQUIRED, require_columns
-from liftoff.session import materialize, small_side
+from liftoff.session import materialize
 
 COST = "launch_cost_m_usd"
 MASS = "payload_mass_kg"
@@ -30,25 +30,26 @@ def join_capacity(launches: DataFrame, rockets: DataFrame) -> DataFrame:
     """Left-join each launch to every rockets row with exactly equal ``rocket`` text.
 
     Unmatched launches keep a null capacity; a name listed twice doubles its launches.
-    The rockets side is broadcast only after its row count is checked.
+    The planner broadcasts the rockets side when its known size is under the
+    broadcast threshold (a file or local table); otherwise the join shuffles.
     """
     if CAPACITY in launches.columns:
         raise ValueError(f"launches already has a {CAPACITY} column")
-    dim = small_side(rockets.select(F.col("rocket").alias("_rk"), F.col(CAPACITY)))
+    dim = rockets.select(F.col("rocket").alias("_rk"), F.col(CAPACITY))
     joined = launches.join(dim, launches["rocket"] == dim["_rk"], "left")
     return joined.select(*[launches[c] for c in launches.columns], dim[CAPACITY])
 
 
-def fill_by_group_median(df: DataFrame, key: str, value: str = COST) -> DataFrame:
+def fill_by_group_median(df: DataFrame, key: str, value: str = COST, weight: str | None = None) -> DataFrame:
     """Fill missing ``value`` with the exact median of known values sharing ``key``.
 
-    The medians are computed with a skew-safe rank selection; rows with a null key
-    do not match any median and keep their value. The per-key median table is small
-    (one row per key) and is written to the checkpoint folder, so the next stage's
-    plan starts from a stored leaf instead of repeating this stage, and the planner
+    The medians are computed with a skew-safe rank selection (``weight`` counts
+    copies when the frame is pre-aggregated); rows with a null key do not match any
+    median and keep their value. The per-key median table is written to the
+    checkpoint folder, so later plans start from a stored leaf, and the planner
     broadcasts it only when its stored size is below the broadcast threshold.
     """
-    meds = exact_quantiles(df.where(F.col(key).isNotNull()), [key], value, {"_med": 0.5}).select(
+    meds = exact_quantiles(df.where(F.col(key).isNotNull()), [key], value, {"_med": 0.5}, weight).select(
         F.col(key).alias("_gk"), F.col("_med")
     )
     meds = materialize(meds, f"median-{key}")
@@ -59,11 +60,34 @@ def fill_by_group_median(df: DataFrame, key: str, value: str = COST) -> DataFram
 
 
 def impute_cascade(df: DataFrame, keys: Sequence[str] = IMPUTE_KEYS, value: str = COST) -> DataFrame:
-    """Apply fill_by_group_median for each key present in the frame, in order."""
-    for key in keys:
-        if key in df.columns:
-            df = fill_by_group_median(df, key, value)
-    return df
+    """Fill missing ``value`` by group medians over each key present, in order.
+
+    The launch rows are first collapsed into one row per (keys..., value) with its
+    row count and stored; the cascade runs on that compact table with the counts as
+    weights, which gives the same medians as running it over every row. The result
+    is one fill value per key combination of the rows missing a value, joined back
+    to the rows once (broadcast when small). The full table is scanned twice
+    however many stages run.
+    """
+    present = [k for k in keys if k in df.columns]
+    if not present:
+        return df
+    compact = materialize(
+        df.groupBy(*present, F.col(value).alias("_orig")).agg(F.count(F.lit(1)).alias("_w")), "cost-groups"
+    )
+    cur = compact.withColumn(value, F.col("_orig"))
+    for key in present:
+        cur = fill_by_group_median(cur, key, value, weight="_w")
+    fills = materialize(
+        cur.where(F.col("_orig").isNull() & F.col(value).isNotNull()).select(
+            F.struct(*present).alias("_k"), F.col(value).alias("_fill")
+        ),
+        "cost-fills",
+    )
+    joined = df.join(fills, F.struct(*[df[k] for k in present]) == fills["_k"], "left")
+    return joined.select(
+        *[F.coalesce(df[c], fills["_fill"]).alias(c) if c == value else df[c] for c in df.columns]
+    )
 
 
 def add_metrics(df: DataFrame) -> DataFrame:

@@ -53,9 +53,13 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     probs: Mapping[str, float],
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact linear-interpolated quantiles of ``value`` per ``keys`` group.
 
+    ``weight`` names an optional count column: a row then stands for that many
+    copies of its value (pre-aggregated input).
+
     Returns keys..., ``n`` (non-null values in the group) and one double column per
     entry of ``probs`` (name -> probability). Null values are ignored; groups with no
     value give no row. Null keys form their own groups. With no keys the whole
@@ -67,10 +71,13 @@ def exact_quantiles(
     """
     keys = list(keys)
     group = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
-    vals = df.select(group.alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    vals = df.select(group.alias("_g"), F.col(value).cast("double").alias("_v"), w.alias("_w")).where(
+        F.col("_v").isNotNull()
+    )
     counts = (
         vals.groupBy("_g", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.sum("_w").alias("_c"))
         .withColumn("_b", order_bucket(F.col("_v")))
     )
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftoff.operators.enrich import enhance_launches, enrich_with_audit
 from liftoff.operators.ingest import clean_launches, clean_satellites
+from liftoff.session import fingerprint
+from liftoff.sources.catalog import qualified, store_table
 from liftoff.sources.tables import (
     LAUNCH_CORRECTIONS,
     LAUNCH_SITES,
@@ -13,6 +15,7 @@ from liftoff.sources.tables import (
     ROCKETS,
     SATELLITES,
     read_table,
+    table_path,
 )
 
 
@@ -46,8 +49,18 @@ def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enhanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enhanced launches (capacity, imputed cost, cost per kg, utilization, outcome)."""
-    return enhance_launches(launches(spark, data_dir), rockets(spark, data_dir))
+    """Enhanced launches (capacity, imputed cost, cost per kg, utilization, outcome).
+
+    Like the batch run, reports read a stored enhanced table: it is built once per
+    session database and input fingerprint (paths, sizes and modification times of
+    the launch and rocket files) and reused by every later query over the same
+    inputs; changed inputs get a new table.
+    """
+    key = fingerprint(spark, [table_path(data_dir, LAUNCHES), table_path(data_dir, ROCKETS)])
+    name = qualified(spark, f"enhanced_launches_{key}")
+    if not spark.catalog.tableExists(name):
+        store_table(enhance_launches(launches(spark, data_dir), rockets(spark, data_dir)), name, "replace")
+    return spark.table(name)
 
 
 def enhanced_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:

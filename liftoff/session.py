@@ -57,3 +57,23 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the given files or folders: path, total size, file count, mtime.
+
+    It changes whenever an input is rewritten, grown or replaced, so a table derived
+    from the inputs can be reused only while they are unchanged.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        parts.append(f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
