@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 # Java regex classes with Unicode white space (the (?U) flag widens \s).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
 _INNER_SPACE = r"(?U)\s+"
+# White space characters removed from both ends of text: ASCII controls and the
+# Unicode space separators.
+WHITE_SPACE = "\t\n\u000b\f\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680" + "".join(
+    chr(c) for c in range(0x2000, 0x200B)
+) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def null_missing_tokens(col: Column) -> Column:
@@ -19,8 +23,8 @@ def null_missing_tokens(col: Column) -> Column:
 
 
 def strip_space(col: Column) -> Column:
-    """Remove leading and trailing white space (Unicode-aware, unlike F.trim)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove leading and trailing white space (Unicode-aware, unlike F.trim's spaces only)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_blank(col: Column) -> Column:

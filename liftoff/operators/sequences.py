@@ -26,17 +26,17 @@ EXPAND_PIECE = 1_000_000
 def expand_counts(df: DataFrame, count_col: str, index_col: str = "_copy") -> DataFrame:
     """Repeat each row ``count_col`` times, numbering the copies 0.. in ``index_col``.
 
-    Large counts are split into pieces of EXPAND_PIECE copies; the pieces are spread
-    over tasks before the copies are generated, so no task re-creates a huge group.
+    Counts are split into pieces of at most EXPAND_PIECE copies and the pieces are
+    spread over tasks (one shuffle of the distinct rows) before the copies are
+    generated, so no task re-creates a huge group of copies on its own.
     """
+    n = F.col(count_col).cast("long")
     pieces = df.withColumn(
-        "_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count_col) - 1) / F.lit(EXPAND_PIECE)).cast("long")))
-    )
-    spread = pieces.repartition(
-        F.xxhash64(F.col("_piece"), *[F.col(c) for c in df.columns])
+        "_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(EXPAND_PIECE)).cast("long")))
     )
+    spread = pieces.repartition(F.xxhash64(F.col("_piece"), *[F.col(c) for c in df.columns]))
     start = F.col("_piece") * EXPAND_PIECE
-    stop = F.least(start + EXPAND_PIECE, F.col(count_col).cast("long")) - 1
+    stop = F.least(start + EXPAND_PIECE, n) - 1
     return spread.withColumn(index_col, F.explode(F.sequence(start, stop))).drop("_piece")
 
 

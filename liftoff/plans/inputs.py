@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftoff.operators.enrich import enhance_launches, enrich_with_audit
 from liftoff.operators.ingest import clean_launches, clean_satellites
-from liftoff.session import fingerprint
+from liftoff.session import fingerprint, spread
 from liftoff.sources.catalog import qualified, store_table
 from liftoff.sources.tables import (
     LAUNCH_CORRECTIONS,
@@ -20,7 +20,8 @@ from liftoff.sources.tables import (
 
 
 def raw_launches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LAUNCHES)
+    """Launch records as delivered, spread over the task slots when the scan is narrow."""
+    return spread(read_table(spark, data_dir, LAUNCHES))
 
 
 def launches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,17 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         status = fs.getFileStatus(p)
         parts.append(f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    A file written as one large row group is read by one task, which then does all
+    per-row work alone. When the scan has fewer partitions than the default
+    parallelism, rows are dealt round-robin over that many partitions; large inputs,
+    which already have enough splits, pass through untouched.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -97,3 +97,27 @@ def test_reports_group_totals(eight):
         assert df.agg(F.sum(col)).first()[0] == 8
     bands = {r.payload_category: r.launches for r in reports.payload_success_analysis(e).collect()}
     assert bands == {"Small": 3, "Medium": 3, "Heavy": 2}  # null mass is Heavy
+
+
+def test_profile_describe_matches_pandas(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    from liftoff.operators.profiling import profile_describe
+
+    rows = [(1, 2.5, "b", dt.datetime(2020, 1, 1)), (2, None, "a", dt.datetime(2020, 1, 3)),
+            (3, 7.0, "b", None), (4, 1.0, None, dt.datetime(2020, 1, 2, 0, 0, 0, 500000)), (5, 1.0, "a", dt.datetime(2020, 1, 4))]
+    df = spark.createDataFrame(rows, "n bigint, x double, s string, t timestamp_ntz")
+    got = {(r.column, r.statistic): (r.value, r.text) for r in profile_describe(df).collect()}
+    pdf = pd.DataFrame(rows, columns=["n", "x", "s", "t"])
+    for col in ("n", "x"):
+        d = pdf[col].describe()
+        for stat in ("count", "mean", "std", "min", "25%", "50%", "75%", "max"):
+            assert got[(col, stat)][0] == pytest.approx(float(d[stat])), (col, stat)
+    assert got[("s", "count")][0] == 4 and got[("s", "unique")][0] == 2
+    assert got[("s", "top")][1] == "a" and got[("s", "freq")][0] == 2  # tie goes to the smaller value
+    assert got[("t", "count")][0] == 4 and ("t", "std") not in got
+    assert got[("t", "min")][1] == "2020-01-01 00:00:00"
+    assert got[("t", "25%")][1] == "2020-01-01 18:00:00.375000"
+    assert got[("t", "max")][1] == "2020-01-04 00:00:00"
