@@ -24,6 +24,7 @@ from liftoff.operators import (
     satellites,
     sequences,
     timeseries,
+    validation,
 )
 from liftoff.operators.corrections import merge_corrections
 from liftoff.operators.model import launch_success_scores
@@ -431,3 +432,69 @@ def streaming_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFram
     stream = parquet_stream(spark, table_path(data_dir, LAUNCH_CORRECTIONS))
     streams.await_completion(streams.start_corrections_upsert(stream, log, checkpoint))
     return streams.current_launches(inputs.launches(spark, data_dir), log)
+
+
+# --- building blocks exposed as queries ------------------------------------------------
+
+def validate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required columns of each input: whether present (exact name) and how many rows fill them."""
+    from liftoff.operators.validation import column_report
+
+    return column_report(
+        [
+            ("launches", inputs.raw_launches(spark, data_dir), validation.LAUNCH_REQUIRED),
+            ("rockets", inputs.rockets(spark, data_dir), validation.ROCKET_REQUIRED),
+            ("launch_sites", inputs.launch_sites(spark, data_dir), validation.SITE_REQUIRED),
+            ("satellites", inputs.raw_satellites(spark, data_dir), ("class_of_orbit", "launch_mass_kg")),
+        ]
+    )
+
+
+def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each launch row's raw date text, the parsed timestamp and whether it was blank or bad."""
+    from liftoff.functions.dates import parse_iso_timestamp
+    from liftoff.functions.text import is_blank
+
+    raw = inputs.raw_launches(spark, data_dir)
+    parsed = parse_iso_timestamp(F.col("date"))
+    status = F.when(is_blank(F.col("date")), "blank").when(parsed.isNull(), "unparseable").otherwise("parsed")
+    return raw.select("launch_id", F.col("date").alias("date_text"), parsed.alias("date"), status.alias("status"))
+
+
+def drop_undated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed launches with a usable date, as the calendar series use them."""
+    return inputs.launches(spark, data_dir).where(F.col("date").isNotNull())
+
+
+def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric columns of the enhanced launches (ids and 0/1 flags included)."""
+    return profiling.select_numeric(inputs.enhanced(spark, data_dir))
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored enhanced-launches table, read back from the catalog."""
+    from liftoff.sources.catalog import table_scan as scan
+
+    store_table(inputs.enhanced(spark, data_dir), "enhanced_launches", "replace")
+    return scan(spark, "enhanced_launches")
+
+
+# SQL over the stored tables: launches per era and outcome, for eras with at least
+# :min_launches rows. Table names are bound as identifiers, values as parameters.
+OUTCOMES_BY_ERA_SQL = """
+SELECT rocket_era, mission_outcome, count(*) AS launches,
+       round(avg(launch_cost_m_usd), 2) AS avg_cost_musd
+FROM IDENTIFIER(:table)
+GROUP BY rocket_era, mission_outcome
+HAVING count(*) >= :min_launches
+"""
+
+
+def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caller SQL run over the stored enhanced table, with bound parameters."""
+    from liftoff.sources.catalog import qualified
+    from liftoff.sources.catalog import sql_query as run_sql
+
+    store_table(inputs.enhanced(spark, data_dir), "enhanced_launches", "replace")
+    table = qualified(spark, "enhanced_launches").replace("`", "")
+    return run_sql(spark, OUTCOMES_BY_ERA_SQL, {"table": table, "min_launches": 1})

@@ -1,4 +1,4 @@
-"""Queries judged by tolerance, held-out accuracy or rerun stability rather than exact SQL."""
+"""Queries checked by tolerance, held-out accuracy or rerun stability rather than exact SQL."""
 
 import math
 
