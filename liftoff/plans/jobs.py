@@ -221,7 +221,9 @@ def incremental_load(
     months = sorted(r[0] for r in pending.select("load_batch").distinct().collect())
     for i in range(0, len(months), batches_per_commit):
         group = months[i : i + batches_per_commit]
-        part = pending.where(F.col("load_batch").isin(group))
+        # Range partitioning on (batch, launch_id) writes about one file per month and
+        # still splits a large month over several tasks.
+        part = pending.where(F.col("load_batch").isin(group)).repartitionByRange("load_batch", "launch_id")
         if spark.catalog.tableExists(target):
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
             try:
