@@ -79,3 +79,42 @@ def test_corrections_merge_rules_and_idempotence(spark):
     assert got == [(1, 60.0, 11.0, "late"), (1, 60.0, 11.0, "late"), (3, 7.0, 30.0, None)]
     again = merge_corrections(out, c)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+ETL_OUTPUTS = {
+    "data_quality_report", "launches", "rockets", "enhanced_launches", "launch_sites", "orbit_mass_summary",
+    "dataset_overview", "success_rate", "cost_analysis", "top_rockets", "rocket_performance", "business_kpis",
+    "rocket_reliability", "payload_success_analysis", "cost_success_analysis", "cost_outlier",
+    "monthly_launches", "yearly_launches", "rolling_success_rate", "enhanced_launches_export",
+}
+
+
+def test_etl_run_manifest(spark, sf001):
+    from liftoff.plans import inputs, queries
+
+    out = {r.output: r.rows for r in queries.launch_etl_run(spark, sf001).collect()}
+    assert set(out) == ETL_OUTPUTS
+    assert out["launches"] == inputs.raw_launches(spark, sf001).count()
+    assert out["enhanced_launches"] == out["enhanced_launches_export"] == queries.enhanced_launches(spark, sf001).count()
+    for name in ("rocket_performance", "cost_outlier", "monthly_launches", "rolling_success_rate"):
+        assert out[name] == getattr(queries, name)(spark, sf001).count(), name
+    assert out["data_quality_report"] == 4
+
+
+def test_etl_run_stops_on_missing_column(spark, sf001, tmp_path):
+    from liftoff.operators.validation import MissingColumnsError
+    from liftoff.plans import inputs
+
+    out_dir = str(tmp_path / "etl")
+    with pytest.raises(MissingColumnsError):
+        jobs.etl_run(spark, inputs.raw_launches(spark, sf001).drop("date"), inputs.rockets(spark, sf001), None, None, out_dir)
+    assert not (tmp_path / "etl").exists()
+
+
+def test_report_bundle_manifest(spark, sf001):
+    from liftoff.plans import queries
+
+    out = {r.output: r.rows for r in queries.report_bundle(spark, sf001).collect()}
+    assert len(out) == 15
+    assert out["profile_correlation"] == 49 and out["profile_info"] == 16 and out["profile_shape"] == 1
+    assert out["top_rockets"] == 10
