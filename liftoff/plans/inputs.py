@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftoff.operators.enrich import enhance_launches, enrich_with_audit
 from liftoff.operators.ingest import clean_launches, clean_satellites
-from liftoff.session import fingerprint, spread
+from liftoff.session import fingerprint, scratch_scope, spread
 from liftoff.sources.catalog import qualified, store_table
 from liftoff.sources.tables import (
     LAUNCH_CORRECTIONS,
@@ -60,7 +60,8 @@ def enhanced(spark: SparkSession, data_dir: str) -> DataFrame:
     key = fingerprint(spark, [table_path(data_dir, LAUNCHES), table_path(data_dir, ROCKETS)])
     name = qualified(spark, f"enhanced_launches_{key}")
     if not spark.catalog.tableExists(name):
-        store_table(enhance_launches(launches(spark, data_dir), rockets(spark, data_dir)), name, "replace")
+        with scratch_scope(spark):  # the per-key cost tables are dropped once the table is stored
+            store_table(enhance_launches(launches(spark, data_dir), rockets(spark, data_dir)), name, "replace")
     return spark.table(name)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +43,35 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    _made.append(path)
     return spark.read.parquet(path)
 
 
+# Scratch folders written by materialize in this process, oldest first.
+_made: list[str] = []
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders materialized inside the block when it ends.
+
+    Use it around work whose result is stored elsewhere before the block ends (for
+    example a table written from intermediate per-key tables); only folders this
+    process created inside the block are removed.
+    """
+    start = len(_made)
+    try:
+        yield
+    finally:
+        created = _made[start:]
+        del _made[start:]
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in created:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_root(spark)}/liftoff-work/{name}-{uuid.uuid4().hex[:12]}"
