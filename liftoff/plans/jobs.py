@@ -26,7 +26,7 @@ from liftoff.operators.validation import (
     require_columns,
     validate_columns,
 )
-from liftoff.session import materialize
+from liftoff.session import materialize, scratch_scope
 from liftoff.sources.catalog import qualified, store_table
 from liftoff.sources.csv import read_csv, write_csv
 
@@ -187,8 +187,10 @@ def merge_corrections_in_place(spark: SparkSession, table: str, corrections: Dat
     overwritten while it is being read), then replace the table. Applying the same
     corrections again leaves the table unchanged.
     """
-    merged = materialize(merge_corrections(spark.table(qualified(spark, table)), corrections), "merged-launches")
-    return store_table(merged, table, "replace")
+    with scratch_scope(spark):  # the staged copy is removed once the table is replaced
+        merged = materialize(merge_corrections(spark.table(qualified(spark, table)), corrections), "merged-launches")
+        store_table(merged, table, "replace")
+    return spark.table(qualified(spark, table))
 
 
 def incremental_load(
