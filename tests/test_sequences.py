@@ -10,6 +10,7 @@ from rows import LAUNCH_SCHEMA, launch
 
 
 def _rows(seed=11, n=400):
+    """Made-up launches: a hot rocket, shared days and instants, undated rows and copies."""
     rnd = random.Random(seed)
     base = dt.datetime(1990, 1, 1)
     rows = []
