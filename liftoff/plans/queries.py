@@ -26,7 +26,6 @@ from liftoff.operators import (
     timeseries,
     validation,
 )
-from liftoff.operators.corrections import merge_corrections
 from liftoff.operators.model import launch_success_scores
 from liftoff.plans import inputs, jobs
 from liftoff.session import scratch_path
@@ -376,11 +375,6 @@ def mission_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
     return satellites.mission_deployment(inputs.raw_satellites(spark, data_dir))
 
 
-def corrections_applied(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed launches with the corrections applied (no table written)."""
-    return merge_corrections(inputs.launches(spark, data_dir), inputs.corrections(spark, data_dir))
-
-
 # --- streaming (each run reads everything available now, then returns the final state) --
 
 def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
