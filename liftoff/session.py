@@ -115,7 +115,9 @@ def spread(df: DataFrame) -> DataFrame:
     parallelism, rows are dealt round-robin over that many partitions; large inputs,
     which already have enough splits, pass through untouched.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) leave the plan to the server
+        return df
+    return df.repartition(slots) if splits < slots else df
