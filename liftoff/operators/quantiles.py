@@ -6,8 +6,9 @@ in one executor's memory. The exact method here is a distributed rank selection:
 
 1. pre-aggregate to distinct (group, value) counts (map-side combine; the shuffle is
    keyed on group *and* value, so a hot group spreads over all tasks);
-2. give every value an order-preserving bucket (its binary exponent and the top 12
-   mantissa bits), so one group's values split into many narrow, deterministic ranges;
+2. give every value an order-preserving bucket (floor of log2|v| in steps of
+   1/4096, negated for negative values), so one group's values split into many
+   narrow, deterministic ranges;
 3. a per-(group, bucket) histogram with running offsets tells which few buckets
    hold the target ranks;
 4. only the distinct values of those buckets are ranked (a window inside each
