@@ -79,7 +79,9 @@ def exact_quantiles(
     counts = (
         vals.groupBy("_g", "_v")
         .agg(F.sum("_w").alias("_c"))
-        .withColumn("_b", order_bucket(F.col("_v")))
+        # never null (a non-null value always has a bucket); declaring it so keeps the
+        # optimizer from adding null filters to one branch, so both uses share one shuffle
+        .withColumn("_b", F.coalesce(order_bucket(F.col("_v")), F.lit(0).cast("long")))
     )
 
     # Histogram of each group over its buckets, with running offsets: one row per
