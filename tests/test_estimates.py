@@ -103,3 +103,25 @@ def test_success_model_beats_baseline(spark, sf01):
 def test_exact_median_matches_reported_costs(spark, sf01):
     df = queries.rocket_cost_comparison(spark, sf01)
     assert df.where(F.col("reported") > 0).where(F.col("median_cost").isNull()).count() == 0
+
+
+def test_approx_cost_outliers_within_rank_band(spark, sf01):
+    from liftoff.operators.approximate import approx_cost_outliers
+
+    e = inputs.enhanced(spark, sf01)
+    costs = sorted(r[0] for r in e.where(F.col("launch_cost_m_usd").isNotNull()).select("launch_cost_m_usd").collect())
+    n = len(costs)
+    tol = int(0.001 * n)
+
+    def band(p):
+        r = int(p * n)
+        return costs[max(0, r - tol - 1)], costs[min(n - 1, r + tol)]
+
+    (q1_lo, q1_hi), (q3_lo, q3_hi) = band(0.25), band(0.75)
+    # extreme fences over every admissible (Q1, Q3) pair
+    lower_min, lower_max = 2.5 * q1_lo - 1.5 * q3_hi, 2.5 * q1_hi - 1.5 * q3_lo
+    upper_min, upper_max = 2.5 * q3_lo - 1.5 * q1_hi, 2.5 * q3_hi - 1.5 * q1_lo
+    got = [r.launch_cost_m_usd for r in approx_cost_outliers(e).collect()]
+    must = [c for c in costs if c < lower_min or c > upper_max]
+    assert sorted(c for c in got if c < lower_min or c > upper_max) == must
+    assert all(c < lower_max or c > upper_min for c in got)
