@@ -36,7 +36,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 BANDS = 40
 BAND_ROWS = 4
-SIGNATURE = 256
+SIGNATURE = 512
 BATCH = 32
 MISS = 1e-4
 BLOCK_ROWS = 1024
@@ -279,7 +279,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .mapInArrow(_compare, "a long, b long")
         )
         late = _linked(materialize(found, "found"), profiles, prune=False)
-        parts = connected_components(links.unionByName(late))
+        # Late links join whole components, so only those need another pass.
+        joined = connected_components(
+            late.join(parts.toDF("a", "from"), "a", "left")
+            .join(parts.toDF("b", "to"), "b", "left")
+            .select(F.coalesce("from", "a").alias("a"), F.coalesce("to", "b").alias("b"))
+        )
+        parts = (
+            parts.join(joined.toDF("component", "wider"), "component", "full")
+            .select(F.coalesce("node", "component").alias("node"), F.coalesce("wider", "component").alias("component"))
+        )
 
         grouped = (
             sketches.drop("bands")

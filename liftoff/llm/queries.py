@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftoff.llm.capture_archive import capture_index, write_archives
 from liftoff.llm.compression_bands import judge_quality
 from liftoff.llm.decontamination import find_contamination
+from liftoff.llm.domain_scoring import score_documents
 from liftoff.llm.near_duplicates import near_duplicates
 from liftoff.llm.secret_ledger import scan_versions
 from liftoff.llm.sequence_packing import pack_documents
 from liftoff.llm.token_counts import count_tokens
+from liftoff.llm.toxicity import held_out, labelled_texts, score_toxicity, train_toxicity
+from liftoff.llm.url_filter import LABELLED_URLS, filter_urls, train_url_model
 from liftoff.session import scratch_path
 from liftoff.sources.tables import read_table
 
@@ -60,3 +64,44 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each to keep."""
     grouped = near_duplicates(read_table(spark, data_dir, "documents"))
     return grouped.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), "first").alias("kept"))
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives, read back through their merged index."""
+    path = scratch_path(spark, "captures")
+    write_archives(read_table(spark, data_dir, "pages"), path)
+    return capture_index(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "place"
+    )
+
+
+# Crawl rules by host and path; the longest that fits decides.
+CRAWL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to crawl, by rule or else by the URL model."""
+    weights = train_url_model(spark.createDataFrame(LABELLED_URLS, "url string, label int"))
+    return filter_urls(read_table(spark, data_dir, "pages"), CRAWL_RULES, weights)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    weights = train_toxicity(labelled_texts(docs, read_table(spark, data_dir, "labels")))
+    return score_toxicity(docs, weights).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def document_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document reads like those labelled as good than like the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    return score_documents(docs, docs.join(good, "doc_id", "left_semi"))

@@ -49,13 +49,15 @@ def pieces(data: bytes) -> Iterator[bytes]:
         pos = end
 
 
-def hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Byte offset and hash of each word of a buffer, in order."""
+def hash_words(data: bytes, lead: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Byte offset and hash of each word of a buffer, in order; with ``lead``, of its first bytes only."""
     starts, hashes, pos = [], [], 0
     for part in pieces(data):
         piece = np.frombuffer(part, np.uint8)
         edges = np.flatnonzero(np.diff(_IS_SPACE[piece], prepend=True, append=True))
         first, last = edges[::2], edges[1::2]
+        if lead:
+            last = np.minimum(last, first + lead)
         up, down = _powers(len(piece) + 1)
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
