@@ -32,6 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    parser.add_argument("--input-format", choices=("parquet", "csv"), default="parquet", help="format of the inputs")
+    parser.add_argument("--mode", choices=("replace", "append", "fail"), default="replace", help="how jobs store their tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
@@ -40,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     from liftoff.sources.csv import write_csv
 
     spark = SparkSession.builder.appName(f"liftoff-{args.query}").getOrCreate()
+    spark.conf.set("liftoff.input.format", args.input_format)
+    spark.conf.set("liftoff.write.mode", args.mode)
     df = registry[args.query](spark, args.data_dir)
     if args.output is None:
         df.show(args.show, truncate=False)

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from liftoff.functions.dates import parse_iso_date
 from liftoff.functions.numeric import nan_to_null, pct_mean, round2
-from liftoff.functions.text import fold_text
+from liftoff.functions.text import strip_space
 from liftoff.operators.quantiles import exact_quantiles
-from liftoff.session import small_side
 
 
 def orphan_launch_rockets(launches: DataFrame, rockets: DataFrame) -> DataFrame:
@@ -24,12 +23,10 @@ def orphan_launch_rockets(launches: DataFrame, rockets: DataFrame) -> DataFrame:
     equals the orphan's; null when none or when the orphan value is null.
     """
     counts = launches.groupBy("rocket").agg(F.count(F.lit(1)).alias("launches"))
-    names = small_side(rockets.select(F.col("rocket").alias("_name")).distinct())
+    names = rockets.select(F.col("rocket").alias("_name")).distinct()
     orphans = counts.join(names, counts["rocket"] == names["_name"], "left_anti")
-    folded = small_side(
-        rockets.groupBy(fold_text(F.col("rocket")).alias("_fold")).agg(F.min("rocket").alias("suggested_match"))
-    )
-    out = orphans.join(folded, fold_text(orphans["rocket"]) == folded["_fold"], "left")
+    folded = rockets.groupBy(F.lower(strip_space(F.col("rocket"))).alias("_fold")).agg(F.min("rocket").alias("suggested_match"))
+    out = orphans.join(folded, F.lower(strip_space(orphans["rocket"])) == folded["_fold"], "left")
     return out.select("rocket", "launches", "suggested_match")
 
 

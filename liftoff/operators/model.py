@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftoff.functions.numeric import nan_to_null
-from liftoff.session import materialize, small_side
+from liftoff.session import materialize
 
 SPLIT_DATE = "2015-01-01"
 # Pseudo-count that shrinks a group's training success rate toward the overall rate.
@@ -71,7 +71,7 @@ def success_features(launches: DataFrame, rockets: DataFrame, split_date: str =
 
     def featurize(df: DataFrame) -> DataFrame:
         out = df.join(era_rate, df["rocket_era"] == era_rate["_k_rocket_era"], "left")
-        out = out.join(small_side(attrs), out["rocket"] == attrs["_k_attr"], "left")
+        out = out.join(attrs, out["rocket"] == attrs["_k_attr"], "left")
         return out.select(
             *df.columns,
             F.coalesce(F.col("_listed"), prior).alias("listed_rate"),

@@ -41,10 +41,11 @@ def order_bucket(v: Column) -> Column:
     """A long that never decreases as the double ``v`` increases (ties allowed).
 
     log2 is semi-monotonic, so floor(log2(|v|) * 4096) orders magnitudes; negative
-    values take the negated bucket and zero takes 0.
+    values take the negated bucket and zero takes 0. Infinities have the end buckets.
     """
     def mag(a: Column) -> Column:
-        return F.floor(F.log2(a) * F.lit(float(BUCKETS_PER_OCTAVE))).cast("long") + F.lit(_BUCKET_OFFSET)
+        bucket = F.floor(F.log2(a) * F.lit(float(BUCKETS_PER_OCTAVE))).cast("long") + F.lit(_BUCKET_OFFSET)
+        return F.when(a == F.lit(float("inf")), F.lit(3 * _BUCKET_OFFSET).cast("long")).otherwise(bucket)
 
     return F.when(v > 0, mag(v)).when(v < 0, -mag(-v)).otherwise(F.lit(0).cast("long"))
 

@@ -26,7 +26,6 @@ from liftoff.operators.validation import (
     require_columns,
     validate_columns,
 )
-from liftoff.session import materialize, scratch_scope
 from liftoff.sources.catalog import qualified, store_table
 from liftoff.sources.csv import read_csv, write_csv
 
@@ -77,13 +76,17 @@ def manifest(spark: SparkSession, entries: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(entries, "output string, rows bigint")
 
 
-def write_report(df: DataFrame, path: str) -> int:
-    """Write one small report as a single CSV file with a header; return its row count.
+# Reports that grow with the launches; all others have a bounded number of rows.
+GROWING_REPORTS = {"cost_outlier"}
 
-    The count is read back from the written file, so it also proves the write.
+
+def write_report(df: DataFrame, path: str, single_file: bool = True) -> int:
+    """Write one report as CSV with a header, as a single file unless it grows; return its row count.
+
+    The count is read back from what was written, so it also proves the write.
     """
-    write_csv(df, path, mode="overwrite", single_file=True)
-    return df.sparkSession.read.option("header", "true").option("multiLine", "true").csv(path).count()
+    write_csv(df, path, mode="overwrite", single_file=single_file)
+    return read_csv(df.sparkSession, path, schema=df.schema).count()
 
 
 def run_reports(enhanced_table: DataFrame, out_dir: str, with_profiles: bool = True) -> list[tuple[str, int]]:
@@ -93,7 +96,7 @@ def run_reports(enhanced_table: DataFrame, out_dir: str, with_profiles: bool = T
     """
     entries = []
     for name, build in REPORTS.items():
-        entries.append((name, write_report(build(enhanced_table), f"{out_dir}/{name}")))
+        entries.append((name, write_report(build(enhanced_table), f"{out_dir}/{name}", name not in GROWING_REPORTS)))
     if with_profiles:
         for name, build in PROFILES.items():
             entries.append((name, build(enhanced_table).count()))
@@ -129,15 +132,19 @@ def etl_run(
     raw_satellites: DataFrame | None,
     out_dir: str | None = None,
     prefix: str = "",
+    mode: str = "replace",
 ) -> DataFrame:
     """The whole batch run; returns the (output, rows) manifest.
 
+    ``mode`` says how launches, rockets and enhanced launches are stored: ``replace``,
+    ``append`` (this run's rows after those of earlier runs) or ``fail``.
+
     Order: validate the required inputs (empty or missing columns stop the run before
     anything is written), write the quality report, store launches and rockets,
     enrich and store enhanced launches, store sites and the orbit summary when valid,
     write the ten reports and the three trend series from the stored table, and
-    export the enhanced launches as CSV. Tables are replaced, so a rerun gives the
-    same manifest.
+    export the enhanced launches as CSV. In replace mode a rerun gives the same
+    manifest.
     """
     require_columns(raw_launches, LAUNCH_REQUIRED, "launches")
     require_columns(rockets, ROCKET_REQUIRED, "rockets")
@@ -150,11 +157,12 @@ def etl_run(
 
     launches = clean_launches(raw_launches)
     entries.append(("data_quality_report", write_report(quality_report(launches), f"{out_dir}/data_quality_report")))
-    stored_launches = store_table(launches, f"{prefix}launches", "replace")
+    stored_launches = store_table(launches, f"{prefix}launches", mode)
     entries.append(("launches", stored_launches.count()))
-    stored_rockets = store_table(rockets, f"{prefix}rockets", "replace")
+    stored_rockets = store_table(rockets, f"{prefix}rockets", mode)
     entries.append(("rockets", stored_rockets.count()))
-    enhanced = store_table(enhance_launches(stored_launches, stored_rockets), f"{prefix}enhanced_launches", "replace")
+    enhanced = enhance_launches(launches, rockets) if mode == "append" else enhance_launches(stored_launches, stored_rockets)
+    enhanced = store_table(enhanced, f"{prefix}enhanced_launches", mode)
     entries.append(("enhanced_launches", enhanced.count()))
 
     if sites is not None and validate_columns(sites, SITE_REQUIRED) and not sites.isEmpty():
@@ -183,49 +191,33 @@ def load_launch_sites(sites: DataFrame, table: str = "launch_sites") -> DataFram
 def merge_corrections_in_place(spark: SparkSession, table: str, corrections: DataFrame) -> DataFrame:
     """Upsert corrections into a stored launches table and return the updated table.
 
-    The merged rows are first written to the checkpoint folder (the target cannot be
-    overwritten while it is being read), then replace the table. Applying the same
-    corrections again leaves the table unchanged.
+    Applying the same corrections again leaves the table unchanged.
     """
-    with scratch_scope(spark):  # the staged copy is removed once the table is replaced
-        merged = materialize(merge_corrections(spark.table(qualified(spark, table)), corrections), "merged-launches")
-        store_table(merged, table, "replace")
-    return spark.table(qualified(spark, table))
+    return store_table(merge_corrections(spark.table(qualified(spark, table)), corrections), table, "replace")
 
 
-def incremental_load(
-    spark: SparkSession,
-    launches: DataFrame,
-    target: str,
-    progress_path: str,
-    batches_per_commit: int = 1_000_000,
-) -> DataFrame:
-    """Append launch rows to ``target`` in batches by calendar month of recorded_at.
-
-    The target is partitioned by ``load_batch`` (first day of the month). Each commit
-    writes whole batch partitions with dynamic partition overwrite, so re-running a
-    batch replaces it instead of duplicating it; afterwards the newest committed batch
-    is recorded in a small progress table at ``progress_path``. A restart skips every
-    batch up to the recorded one, so after any stop each batch ends up written
-    exactly once. Pending batches are committed in month order, up to
-    ``batches_per_commit`` months per commit.
+def incremental_load(spark: SparkSession, launches: DataFrame, target: str, months_per_commit: int = 12) -> DataFrame:
+    """Load launch rows into ``target`` in batches by calendar month of recorded_at.
+
+    The target is partitioned by ``load_batch`` (first day of the month) and is its own
+    record of progress: a month is loaded when the source has another number of rows for
+    it than the target, so late rows of a loaded month are never missed, and a restart
+    after any stop goes on with what is not yet there. Each commit replaces whole months,
+    ``months_per_commit`` at a time, so none is ever loaded twice.
     """
     target = qualified(spark, target)
     staged = launches.withColumn("load_batch", month_start(F.col("recorded_at")))
-    try:
-        done = spark.read.parquet(progress_path).agg(F.max("load_batch")).first()[0]
-    except Exception as err:  # no progress recorded yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        done = None
-    pending = staged if done is None else staged.where(F.col("load_batch") > F.lit(done))
-    # The list of pending months is bounded by the calendar, not by the data.
-    months = sorted(r[0] for r in pending.select("load_batch").distinct().collect())
-    for i in range(0, len(months), batches_per_commit):
-        group = months[i : i + batches_per_commit]
+
+    def rows_by_month(df: DataFrame) -> dict:
+        """Bounded by the calendar, not by the data."""
+        return {r["load_batch"]: r["count"] for r in df.groupBy("load_batch").count().collect()}
+
+    held = rows_by_month(spark.table(target)) if spark.catalog.tableExists(target) else {}
+    months = sorted(month for month, rows in rows_by_month(staged).items() if held.get(month) != rows)
+    for i in range(0, len(months), months_per_commit):
         # Range partitioning on (batch, launch_id) writes about one file per month and
         # still splits a large month over several tasks.
-        part = pending.where(F.col("load_batch").isin(group)).repartitionByRange("load_batch", "launch_id")
+        part = staged.where(F.col("load_batch").isin(months[i : i + months_per_commit])).repartitionByRange("load_batch", "launch_id")
         if spark.catalog.tableExists(target):
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
             try:
@@ -234,5 +226,4 @@ def incremental_load(
                 spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
         else:
             store_table(part, target, "replace", partition_by=["load_batch"])
-        spark.createDataFrame([(group[-1],)], "load_batch date").write.mode("append").parquet(progress_path)
     return spark.table(target)

@@ -7,6 +7,8 @@ store tables or files write them under the session's catalog and output folder
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from liftoff.operators import (
     dedup,
     enrich,
     failures,
+    market,
     matching,
     outliers,
     profiling,
@@ -37,6 +40,11 @@ from liftoff.streaming.sinks import UpsertLog
 from liftoff.streaming.sources import parquet_stream
 
 
+def _write_mode(spark: SparkSession) -> str:
+    """How jobs store their tables: the setting ``liftoff.write.mode``, else ``replace``."""
+    return spark.conf.get("liftoff.write.mode", "replace")
+
+
 # --- ingest, enrichment and quality ---------------------------------------------
 
 def launch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,15 +102,14 @@ def launch_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def launch_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed launches appended month by month of arrival into a fresh ``launches_incremental`` run."""
-    run = jobs.new_run_dir(spark, "launch_incremental_load")
-    name = "launches_incremental_" + run.rsplit("-", 1)[-1]
-    return jobs.incremental_load(spark, inputs.launches(spark, data_dir), name, f"{run}/progress")
+    """Typed launches loaded by month of arrival; the folder's own target table takes up where the last run ended."""
+    name = f"launches_incremental_{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
+    return jobs.incremental_load(spark, inputs.launches(spark, data_dir), name)
 
 
 def launch_tables_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store launches, rockets and enhanced launches (replace mode); rows per table."""
-    return jobs.store_launch_tables(spark, inputs.launches(spark, data_dir), inputs.rockets(spark, data_dir), "replace")
+    return jobs.store_launch_tables(spark, inputs.launches(spark, data_dir), inputs.rockets(spark, data_dir), _write_mode(spark))
 
 
 def launch_sites_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +140,7 @@ def launch_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.rockets(spark, data_dir),
         inputs.launch_sites(spark, data_dir),
         inputs.raw_satellites(spark, data_dir),
+        mode=_write_mode(spark),
     )
 
 
@@ -348,6 +356,18 @@ def satellite_launch_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.satellite_launch_match(inputs.raw_satellites(spark, data_dir), inputs.launches(spark, data_dir))
 
 
+def operator_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.operator_market_share(inputs.launches(spark, data_dir))
+
+
+def correction_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.correction_lag(inputs.launches(spark, data_dir), inputs.corrections(spark, data_dir))
+
+
+def site_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.site_cadence(inputs.launches(spark, data_dir), inputs.launch_sites(spark, data_dir))
+
+
 # --- satellites ----------------------------------------------------------------------------
 
 def satellite_header_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,7 +436,7 @@ def streaming_launch_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = streams.FirstArrivalSink(checkpoint.rsplit("/", 1)[0] + "/launches")
     stream = parquet_stream(spark, table_path(data_dir, LAUNCHES))
     streams.await_completion(streams.start_launch_dedup(stream, sink, checkpoint))
-    return sink.read(spark)
+    return store_table(sink.read(spark), "stream_first_launches", "replace")
 
 
 def streaming_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,7 +445,7 @@ def streaming_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFram
     log = UpsertLog(checkpoint.rsplit("/", 1)[0] + "/states", ["launch_id"])
     stream = parquet_stream(spark, table_path(data_dir, LAUNCH_CORRECTIONS))
     streams.await_completion(streams.start_corrections_upsert(stream, log, checkpoint))
-    return streams.current_launches(inputs.launches(spark, data_dir), log)
+    return store_table(streams.current_launches(inputs.launches(spark, data_dir), log), "stream_launches", "replace")
 
 
 # --- building blocks exposed as queries ------------------------------------------------

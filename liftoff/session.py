@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared checkpoint folder, scratch folders and size-checked broadcasts."""
+"""Session-level helpers: the shared checkpoint folder and scratch folders."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a side that joins may broadcast. Dimension tables (rockets,
-# launch sites, per-key summaries) stay far below it; anything larger is shuffled.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -65,11 +60,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         created = _made[start:]
         del _made[start:]
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in created:
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            p.getFileSystem(conf).delete(p, True)
+            delete_folder(spark, path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process wrote, on whatever file system it lies."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -77,16 +75,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/liftoff-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast-hint a join side only after checking it holds at most max_rows rows.
-
-    The check reads at most max_rows + 1 rows. A larger side is returned unhinted and
-    Spark shuffles it (adaptive execution may still switch to a broadcast at run time).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the given files or folders: path, total size, file count, mtime.
 

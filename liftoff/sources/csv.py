@@ -9,6 +9,7 @@ parse the same layout back (multi-line records allowed).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftoff.operators.ingest import clean_missing
@@ -62,6 +63,29 @@ def read_csv(
         .option("mode", "FAILFAST")
         .option("nullValue", _NULL_MARK)
     )
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif not null_tokens:
+        reader = reader.option("inferSchema", "true")
     df = reader.csv(path)
-    return clean_missing(df) if null_tokens else df
+    if null_tokens:
+        df = clean_missing(df)
+        if schema is None:  # a token in a numeric column must not make it text
+            df = clean_missing(_infer_types(df))
+    return df
+
+
+def _infer_types(df: DataFrame) -> DataFrame:
+    """Cast text columns whose every value is a whole number, a number or a timestamp."""
+    kinds = {"bigint": r"[+-]?\d{1,18}", "double": r".*", "timestamp_ntz": r"\d{4}-\d\d-\d\d[ T]\d\d:.*"}
+    fits = {
+        (c, kind): F.coalesce(F.every(F.when(F.col(f"`{c}`").isNotNull(), F.col(f"`{c}`").rlike(f"^{form}$") & F.col(f"`{c}`").try_cast(kind).isNotNull())), F.lit(False))
+        for c in df.columns
+        for kind, form in kinds.items()
+    }
+    found = df.agg(*[fit.alias(str(i)) for i, fit in enumerate(fits.values())]).first()
+    types: dict[str, str] = {}
+    for (column, kind), fit in zip(fits, found, strict=True):
+        if fit:
+            types.setdefault(column, kind)
+    return df.select(*[F.col(f"`{c}`").cast(types.get(c, "string")).alias(c) for c in df.columns])

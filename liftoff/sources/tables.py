@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftoff.sources.csv import read_csv
+
 LAUNCHES = "launches"
 ROCKETS = "rockets"
 LAUNCH_SITES = "launch_sites"
@@ -20,5 +22,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazily read one table of a data folder."""
+    """Read one table of a data folder, lazily.
+
+    With the setting ``liftoff.input.format`` at ``csv``, the folder holds ``<table>.csv``
+    files or folders with a header and missing-value tokens instead of Parquet.
+    """
+    if spark.conf.get("liftoff.input.format", "parquet") == "csv":
+        return read_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", null_tokens=True)
     return spark.read.parquet(table_path(data_dir, name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from liftoff.operators.corrections import merge_corrections
 from liftoff.plans import jobs
-from liftoff.sources.catalog import TableExistsError, store_table
+from liftoff.sources.catalog import TableExistsError, qualified, store_table
 from liftoff.sources.csv import read_csv, write_csv
 from rows import LAUNCH_SCHEMA, launch
 
@@ -42,19 +42,32 @@ def test_write_modes(spark):
     assert store_table(df, name + "_new", "fail").count() == 3
 
 
-def test_incremental_load_resumes_without_repeats(spark, tmp_path):
+def test_incremental_load_takes_late_rows_and_resumes(spark):
     rows = [launch(i, "r", "o", "e", 1.0, 1.0, 1, None, recorded=dt.datetime(2000, 1 + i % 5, 3)) for i in range(30)]
     rows += [rows[0]]  # a repeated source row stays repeated
     df = spark.createDataFrame(rows, LAUNCH_SCHEMA)
     target = f"inc_{uuid.uuid4().hex[:8]}"
-    progress = str(tmp_path / "progress")
-    first_two = df.where(F.month("recorded_at") <= 2)
-    jobs.incremental_load(spark, first_two, target, progress, batches_per_commit=1)
-    out = jobs.incremental_load(spark, df, target, progress, batches_per_commit=1)  # restart: resumes after February
-    out = jobs.incremental_load(spark, df, target, progress)  # nothing new: no change
-    assert out.count() == 31
-    assert out.groupBy("load_batch").count().count() == 5
-    assert out.where(F.col("launch_id") == 0).count() == 2
+    jobs.incremental_load(spark, df.where("month(recorded_at) <= 2 and launch_id < 20"), target, months_per_commit=1)
+    for _ in range(2):  # the loaded months have gained rows; then nothing is new
+        out = jobs.incremental_load(spark, df, target, months_per_commit=2)
+        assert sorted(map(tuple, out.drop("load_batch").collect())) == sorted(map(tuple, df.collect()))
+        assert out.select("load_batch").distinct().count() == 5
+
+
+def test_failed_replacement_keeps_the_table(spark):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    store_table(spark.range(3), name, "replace")
+    with pytest.raises(Exception, match="broken on purpose"):
+        store_table(spark.range(9).select(F.raise_error(F.lit("broken on purpose")).cast("bigint").alias("id")), name, "replace")
+    assert spark.table(qualified(spark, name)).count() == 3
+    assert store_table(spark.table(qualified(spark, name)).where("id > 0"), name, "replace").count() == 2
+
+
+def test_csv_tokens_do_not_turn_numbers_into_text(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id,mass,name,at\n1,2.5,a,2001-01-01 10:00:00\n2,NA,NA,\n")
+    df = read_csv(spark, str(tmp_path / "t.csv"), null_tokens=True)
+    assert [t for _, t in df.dtypes] == ["bigint", "double", "string", "timestamp_ntz"]
+    assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, 2.5, "a", dt.datetime(2001, 1, 1, 10)), (2, None, None, None)]
 
 
 def test_corrections_merge_rules_and_idempotence(spark):
