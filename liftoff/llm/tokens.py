@@ -13,7 +13,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-MEMO_PIECES = 600_000
+MEMO_PIECES = 1_200_000
 
 # Marks that end a word without joining its letters.
 _MARKS = ",.!?;:%$#&*|"

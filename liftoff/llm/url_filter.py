@@ -21,6 +21,8 @@ GRAM_SIZES = (3, 4, 5)
 MAX_LABELLED = 50_000
 ROUNDS = 300
 PENALTY = 1e-3
+# URLs without any telling n-gram score about 0.1.
+BLOCK_SCORE = 0.3
 
 # Invented examples of hosts and paths to block (1) and to allow (0).
 LABELLED_URLS = [(url, 1) for url in """
@@ -37,6 +39,8 @@ http://weather.example.org/today http://recipes.example.net/bread http://docs.ex
 http://forum.example.net/thread/512 http://science.example.org/article/88 http://m.example.net/de/1200
 http://city.example.org/council http://health.example.net/advice http://history.example.org/en/4711.html
 http://school.example.net/timetable http://music.example.org/reviews http://garden.example.net/tips/
+http://a.org http://b.net/ http://c.com/ http://www.d.org/en/1 http://m.weekly.example.org/en/22 http://m.these.example.net/de/7
+http://blog.others.example.org/fr/301.html http://those.example.net/es/64/ http://www.them.example.org/en/905
 """.split()]
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -76,7 +80,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], weights: np
     A rule is (``allow`` or ``block``, host, path). It fits its host and all subdomains
     where the URL's path starts with the rule's; the longest fitting rule (host and path
     together, the longer host on a tie) decides. Without one, ``rule`` is null and a score
-    above 0.5 blocks. A null URL, or one without ``://``, has an empty host and path.
+    above BLOCK_SCORE blocks. A null URL, or one without ``://``, has an empty host and path.
     Rows are independent, other columns are ignored.
     """
     by_host: dict[str, list[tuple[str, str]]] = {}
@@ -104,7 +108,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], weights: np
                 host, path = split_url(url)
                 score = 1 / (1 + np.exp(-(host_score(host) + weights[_grams("path", path)].sum() + weights[-1])))
                 _, _, rule, verdict = matching(host, path)
-                rows.append((host, path, rule, verdict or ("block" if score > 0.5 else "allow"), float(score)))
+                rows.append((host, path, rule, verdict or ("block" if score > BLOCK_SCORE else "allow"), float(score)))
             columns = [[r[i] for r in rows] for i in range(5)]
             types = [pa.string()] * 4 + [pa.float64()]
             yield pa.RecordBatch.from_arrays([batch["page_id"], *map(pa.array, columns, types)], ["page_id", "host", "path", "rule", "verdict", "score"])
