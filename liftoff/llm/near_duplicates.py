@@ -278,7 +278,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .sortWithinPartitions("band", "key", "i", "j")
             .mapInArrow(_compare, "a long, b long")
         )
-        late = _linked(materialize(found, "found"), profiles, prune=False)
+        late = materialize(_linked(materialize(found, "found"), profiles, prune=False), "late-links")
         # Late links join whole components, so only those need another pass.
         joined = connected_components(
             late.join(parts.toDF("a", "from"), "a", "left")
