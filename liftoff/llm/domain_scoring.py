@@ -1,10 +1,14 @@
 """Cross-entropy difference of documents between a target and a background model.
 
-Both models are trigram models over one shared vocabulary, the 256 byte values of UTF-8,
-smoothed alike. A document's score is its mean loss per byte under the target model minus
-that under the background model: the lower, the more it reads like the target. Counts
-cover every text in full. The models' size is bounded by the vocabulary (65,536 contexts),
-so they can be sent to all tasks whatever the corpus.
+Both are models of word pairs over one shared vocabulary and are smoothed alike. A
+document's score is its mean loss per token under the target model minus that under the
+background model: the lower, the more it reads like the target. Tokens are words and the
+end of the text. Counts cover every text in full.
+
+The vocabulary has every word that makes up at least one in ``SHARE`` of the corpus, so at
+most ``SHARE`` words; the others count as one unknown word. The table of pairs grows with the
+corpus. Pairs as frequent as that are few as well and go to all tasks; the rarer ones are
+joined by a shuffle, in which then no pair can be a large group.
 """
 
 from __future__ import annotations
@@ -13,82 +17,152 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftoff.llm.words import blocks
+from liftoff.llm.words import blocks, split_hashes
+from liftoff.session import materialize
 
+SHARE = 1 << 20
 SMOOTHING = 4.0
-_START = b"\n\n"
+# Token numbers: the end of a text (also what comes before its first word), unknown words, then the vocabulary.
+END, UNKNOWN, FIRST_WORD = 0, 1, 2
+_BITS = 21
 
 
-def _trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each byte of the texts, and the texts' lengths."""
-    data = np.frombuffer(_START + _START.join(texts), np.uint8).astype(np.uint32)
-    grams = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
-    lengths = np.array([len(t) for t in texts])
-    inside = np.ones(len(grams), bool)
-    for i in range(len(_START)):  # the start marks between texts are context only
-        inside[(np.cumsum(lengths + len(_START)) - len(_START) + i)[:-1]] = False
-    return grams[inside], lengths
+def _find(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each value in sorted keys (0 if absent), and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    place = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
+    there = keys[place] == values
+    return np.where(there, place, 0), there
 
 
-def count_trigrams(docs: DataFrame) -> DataFrame:
-    """``gram, n``: how often each byte trigram occurs in the ``text`` column."""
+def _pairs(texts: list[bytes], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token with the one before it, as one number, and the number of tokens of each text."""
+    words = split_hashes(texts)
+    lengths = np.array([len(w) + 1 if len(w) else 0 for w in words])
+    place, known = _find(vocabulary, np.concatenate(words).view(np.int64))
+    tokens = np.full(lengths.sum(), END, np.int64)
+    inside = np.ones(len(tokens), bool)
+    inside[np.cumsum(lengths)[lengths > 0] - 1] = False
+    tokens[inside] = np.where(known, place + FIRST_WORD, UNKNOWN)
+    before = np.concatenate([[END], tokens])[:-1]
+    return before << _BITS | tokens, lengths
+
+
+def _counts(keys: np.ndarray) -> pa.RecordBatch:
+    found, n = np.unique(keys, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
+
+
+def frequent_words(docs: DataFrame, share: int = SHARE) -> np.ndarray:
+    """Sorted hashes of the words that make up at least one in ``share`` of all words in ``text``."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in blocks(batch["text"].to_pylist(), lower=True):
+                yield _counts(np.concatenate(split_hashes(texts)).view(np.int64))
+
+    words = materialize(docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
+    total = words.agg(F.sum("n")).first()[0] or 0
+    return np.sort(words.where(F.col("n") * share >= total).select("key").toPandas()["key"].to_numpy(np.int64))
+
+
+def _loss(pair: np.ndarray, n: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """Loss of each pair's token after the one before it, from the counts of pairs and of single tokens."""
+    likely = (single + 1) / (single.sum() + len(single))
+    before, token = pair >> _BITS, pair & ((1 << _BITS) - 1)
+    return -np.log((n + SMOOTHING * likely[token]) / (single[before] + SMOOTHING))
+
+
+def pair_losses(docs: DataFrame, target: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """``key, n, target_loss, background_loss`` of every pair of tokens in the ``text`` of ``docs`` or ``target``.
+
+    ``n`` is how often it occurs in ``docs``, the background.
+    """
+    context = docs.sparkSession.sparkContext
+    words = context.broadcast(vocabulary)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-            for _, texts in blocks(batch["text"].to_pylist()):
-                grams, n = np.unique(_trigrams(texts)[0], return_counts=True)
-                keys, place = np.unique(np.concatenate([keys, grams]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int32)), pa.array(counts)], ["gram", "n"])
-
-    return docs.select("text").mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _losses(grams: np.ndarray, counts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Loss of every next byte after each context, and last after an unknown one."""
-    first = np.bincount(grams & 255, counts, 256)
-    single = (first + 1) / (first.sum() + 256)
-    pairs = np.bincount(grams & 0xFFFF, counts, 1 << 16).reshape(256, 256)
-    double = (pairs + SMOOTHING * single) / (pairs.sum(1, keepdims=True) + SMOOTHING)
-    triple = np.zeros((len(contexts) + 1, 256))
-    known = np.isin(grams >> 8, contexts)
-    np.add.at(triple, (np.searchsorted(contexts, grams[known] >> 8), grams[known] & 255), counts[known])
-    back = np.vstack([double[contexts & 255], single[None]])
-    return -np.log((triple + SMOOTHING * back) / (triple.sum(1, keepdims=True) + SMOOTHING)).astype(np.float32)
-
-
-def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
+            for _, texts in blocks(batch["text"].to_pylist(), lower=True):
+                yield _counts(_pairs(texts, words.value)[0])
+
+    background, wanted = (t.select("text").mapInArrow(count, "key long, n long") for t in (docs, target))
+    pairs = materialize(
+        background.withColumn("in_target", F.lit(0).cast("long"))
+        .unionByName(wanted.select("key", F.lit(0).cast("long").alias("n"), F.col("n").alias("in_target")))
+        .groupBy("key").agg(F.sum("n").alias("n"), F.sum("in_target").alias("in_target")),
+        "pairs",
+    )
+    token = F.col("key").bitwiseAND((1 << _BITS) - 1).alias("token")
+    counted = pairs.groupBy(token).agg(F.sum("n").alias("n"), F.sum("in_target").alias("in_target")).toPandas()  # a row per token of the vocabulary
+    singles = np.zeros((2, len(vocabulary) + FIRST_WORD))
+    singles[:, counted["token"].to_numpy(np.int64)] = counted[["in_target", "n"]].to_numpy(float).T
+    shipped = context.broadcast(singles)
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair, n, in_target = (batch[c].to_numpy() for c in ("key", "n", "in_target"))
+            losses = [_loss(pair, count, single) for count, single in zip((in_target, n), shipped.value, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["n"], *map(pa.array, losses)], ["key", "n", "target_loss", "background_loss"])
+
+    return materialize(pairs.mapInArrow(weigh, "key long, n long, target_loss double, background_loss double"), "pair-losses")
+
+
+def score_documents(docs: DataFrame, target: DataFrame, share: int = SHARE) -> DataFrame:
     """Score each row of ``doc_id, text`` by models of the ``text`` of ``target`` and of ``docs``.
 
-    Returns ``doc_id``, ``n_tokens`` (bytes), ``target_loss``, ``background_loss`` (both
-    mean nats per byte) and ``difference``. A null or empty text has no tokens and zeros.
-    With an empty target its model is uniform. Rows are independent, so repeated and null
-    ids keep a row each; other columns are ignored.
+    Returns ``doc_id``, ``n_tokens`` (words and the end), ``target_loss``,
+    ``background_loss`` (both mean nats per token) and ``difference``. A-Z are lower-cased. A
+    text that is null or has no words has no tokens and zeros. With an empty target its
+    model is uniform. ``share`` (at most SHARE) sets what counts as frequent. Rows that repeat an id, or have none, keep a row each; other columns
+    are ignored.
     """
-    models = []
-    for table in (target, docs):
-        counted = count_trigrams(table).toPandas()  # at most a row per trigram of bytes
-        models.append((counted["gram"].to_numpy(np.int64), counted["n"].to_numpy(np.float64)))
-    contexts = np.unique(models[1][0] >> 8)
-    shipped = docs.sparkSession.sparkContext.broadcast((contexts, *[_losses(g, n, contexts) for g, n in models]))
+    vocabulary = frequent_words(docs, share)
+    losses = pair_losses(docs, target, vocabulary)
+    total = losses.agg(F.sum("n")).first()[0] or 0
+    common = F.col("n") * share >= total
+    table = losses.where(common).toPandas().sort_values("key")  # at most ``share`` rows
+    shipped = docs.sparkSession.sparkContext.broadcast(
+        (vocabulary, table["key"].to_numpy(np.int64), table["target_loss"].to_numpy(float), table["background_loss"].to_numpy(float))
+    )
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, *losses = shipped.value
-        row_of = np.full(1 << 16, len(known), np.int64)
-        row_of[known] = np.arange(len(known))
+        words, keys, *common_losses = shipped.value
         for batch in batches:
-            for first, texts in blocks(batch["text"].to_pylist()):
-                grams, lengths = _trigrams(texts)
+            for first, texts in blocks(batch["text"].to_pylist(), lower=True):
+                pairs, lengths = _pairs(texts, words)
                 text = np.repeat(np.arange(len(texts)), lengths)
-                means = [np.bincount(text, loss[row_of[grams >> 8], grams & 255], len(texts)) / np.maximum(lengths, 1) for loss in losses]
+                place, known = _find(keys, pairs)
+                sums = [np.bincount(text[known], loss[place[known]], len(texts)) for loss in common_losses]
+                ends = np.cumsum(np.bincount(text[~known], minlength=len(texts)))
+                rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(pairs[~known]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, len(texts)), pa.array(lengths), *map(pa.array, means)],
-                    ["doc_id", "n_tokens", "target_loss", "background_loss"],
+                    [batch["doc_id"].slice(first, len(texts)), pa.array(lengths), *map(pa.array, sums), rare],
+                    ["doc_id", "n_tokens", "target_sum", "background_sum", "rare"],
                 )
 
-    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, target_loss double, background_loss double")
-    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    scored = materialize(
+        docs.select("doc_id", "text")
+        .mapInArrow(score, "doc_id long, n_tokens long, target_sum double, background_sum double, rare array<long>")
+        .withColumn("row", F.monotonically_increasing_id()),
+        "scored",
+    )
+    rest = (
+        scored.select("row", F.explode("rare").alias("key"))
+        .join(losses.where(~common), "key")
+        .groupBy("row").agg(F.sum("target_loss").alias("target_rest"), F.sum("background_loss").alias("background_rest"))
+    )
+
+    def mean(name: str) -> Column:
+        total = F.col(f"{name}_sum") + F.coalesce(f"{name}_rest", F.lit(0.0))
+        return (total / F.greatest("n_tokens", F.lit(1))).alias(f"{name}_loss")
+
+    return (
+        scored.drop("rare").join(rest, "row", "left")
+        .select("doc_id", "n_tokens", mean("target"), mean("background"))
+        .withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    )
