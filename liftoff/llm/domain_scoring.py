@@ -5,10 +5,11 @@ document's score is its mean loss per token under the target model minus that un
 background model: the lower, the more it reads like the target. Tokens are words and the
 end of the text. Counts cover every text in full.
 
-The vocabulary has every word that makes up at least one in ``SHARE`` of the corpus, so at
-most ``SHARE`` words; the others count as one unknown word. The table of pairs grows with the
-corpus. Pairs as frequent as that are few as well and go to all tasks; the rarer ones are
-joined by a shuffle, in which then no pair can be a large group.
+The vocabulary has every word that makes up at least one in ``SHARE`` of the corpus's words;
+the others count as one unknown word. Pairs are counted over the whole corpus, and those
+that occur as often have a probability of their own; rarer ones back off to single words.
+So there are at most ``SHARE`` words and twice as many pairs (the ends of texts count as
+well), and every task can hold them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftoff.llm.words import blocks, split_hashes
@@ -28,6 +29,9 @@ SMOOTHING = 4.0
 # Token numbers: the end of a text (also what comes before its first word), unknown words, then the vocabulary.
 END, UNKNOWN, FIRST_WORD = 0, 1, 2
 _BITS = 21
+_TOKEN = (1 << _BITS) - 1
+# In place of the token before: the count is of a single token.
+_ANY = _TOKEN
 
 
 def _find(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +61,8 @@ def _counts(keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
 
 
-def frequent_words(docs: DataFrame, share: int = SHARE) -> np.ndarray:
-    """Sorted hashes of the words that make up at least one in ``share`` of all words in ``text``."""
+def frequent_words(docs: DataFrame, share: int = SHARE) -> tuple[np.ndarray, float]:
+    """Sorted hashes of the words that make up at least one in ``share`` of all words in ``text``, and that number."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,50 +70,47 @@ def frequent_words(docs: DataFrame, share: int = SHARE) -> np.ndarray:
                 yield _counts(np.concatenate(split_hashes(texts)).view(np.int64))
 
     words = materialize(docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    return np.sort(words.where(F.col("n") * share >= total).select("key").toPandas()["key"].to_numpy(np.int64))
+    least = (words.agg(F.sum("n")).first()[0] or 0) / share
+    return np.sort(words.where(F.col("n") >= least).select("key").toPandas()["key"].to_numpy(np.int64)), least
 
 
-def _loss(pair: np.ndarray, n: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """Loss of each pair's token after the one before it, from the counts of pairs and of single tokens."""
-    likely = (single + 1) / (single.sum() + len(single))
-    before, token = pair >> _BITS, pair & ((1 << _BITS) - 1)
-    return -np.log((n + SMOOTHING * likely[token]) / (single[before] + SMOOTHING))
-
-
-def pair_losses(docs: DataFrame, target: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """``key, n, target_loss, background_loss`` of every pair of tokens in the ``text`` of ``docs`` or ``target``.
-
-    ``n`` is how often it occurs in ``docs``, the background.
-    """
-    context = docs.sparkSession.sparkContext
-    words = context.broadcast(vocabulary)
+def count_pairs(docs: DataFrame, target: DataFrame, vocabulary: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts (a row each for ``target`` and ``docs``) of single tokens and of pairs that ``docs`` has ``least`` times."""
+    shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in blocks(batch["text"].to_pylist(), lower=True):
-                yield _counts(_pairs(texts, words.value)[0])
+                pairs = _pairs(texts, shipped.value)[0]
+                yield _counts(pairs)
+                yield _counts(pairs & _TOKEN | _ANY << _BITS)
 
     background, wanted = (t.select("text").mapInArrow(count, "key long, n long") for t in (docs, target))
-    pairs = materialize(
-        background.withColumn("in_target", F.lit(0).cast("long"))
-        .unionByName(wanted.select("key", F.lit(0).cast("long").alias("n"), F.col("n").alias("in_target")))
-        .groupBy("key").agg(F.sum("n").alias("n"), F.sum("in_target").alias("in_target")),
-        "pairs",
+    none = F.lit(0).cast("long")
+    counted = (
+        background.select("key", none.alias("in_target"), "n")
+        .unionByName(wanted.select("key", F.col("n").alias("in_target"), none.alias("n")))
+        .groupBy("key").agg(F.sum("in_target").alias("in_target"), F.sum("n").alias("n"))
+        .where((F.col("n") >= least) | (F.shiftright("key", _BITS) == _ANY))
+        .toPandas()  # bounded by ``share``: see the module's text
+        .sort_values("key")
     )
-    token = F.col("key").bitwiseAND((1 << _BITS) - 1).alias("token")
-    counted = pairs.groupBy(token).agg(F.sum("n").alias("n"), F.sum("in_target").alias("in_target")).toPandas()  # a row per token of the vocabulary
-    singles = np.zeros((2, len(vocabulary) + FIRST_WORD))
-    singles[:, counted["token"].to_numpy(np.int64)] = counted[["in_target", "n"]].to_numpy(float).T
-    shipped = context.broadcast(singles)
+    return counted["key"].to_numpy(np.int64), counted[["in_target", "n"]].to_numpy(float).T
 
-    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pair, n, in_target = (batch[c].to_numpy() for c in ("key", "n", "in_target"))
-            losses = [_loss(pair, count, single) for count, single in zip((in_target, n), shipped.value, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["n"], *map(pa.array, losses)], ["key", "n", "target_loss", "background_loss"])
 
-    return materialize(pairs.mapInArrow(weigh, "key long, n long, target_loss double, background_loss double"), "pair-losses")
+def _model(keys: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Losses of the pairs, and for all others of leaving the token before and of the single token.
+
+    What a token's frequent pairs leave of its count goes to all tokens by their own frequency.
+    """
+    single = np.zeros(size)
+    is_pair = keys >> _BITS != _ANY
+    single[keys[~is_pair] & _TOKEN] = counts[~is_pair]
+    before, token, n = keys[is_pair] >> _BITS, keys[is_pair] & _TOKEN, counts[is_pair]
+    likely = (single + 1) / (single.sum() + size)
+    rest = (single - np.bincount(before, n, size) + SMOOTHING) / (single + SMOOTHING)
+    pair = n / (single[before] + SMOOTHING) + rest[before] * likely[token]
+    return tuple(-np.log(p).astype(np.float32) for p in (pair, rest, likely))
 
 
 def score_documents(docs: DataFrame, target: DataFrame, share: int = SHARE) -> DataFrame:
@@ -118,51 +119,30 @@ def score_documents(docs: DataFrame, target: DataFrame, share: int = SHARE) -> D
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``target_loss``,
     ``background_loss`` (both mean nats per token) and ``difference``. A-Z are lower-cased. A
     text that is null or has no words has no tokens and zeros. With an empty target its
-    model is uniform. ``share`` (at most SHARE) sets what counts as frequent. Rows that repeat an id, or have none, keep a row each; other columns
-    are ignored.
+    model is uniform. ``share`` (at most SHARE) sets what counts as frequent. Rows that
+    repeat an id, or have none, keep a row each; other columns are ignored.
     """
-    vocabulary = frequent_words(docs, share)
-    losses = pair_losses(docs, target, vocabulary)
-    total = losses.agg(F.sum("n")).first()[0] or 0
-    common = F.col("n") * share >= total
-    table = losses.where(common).toPandas().sort_values("key")  # at most ``share`` rows
-    shipped = docs.sparkSession.sparkContext.broadcast(
-        (vocabulary, table["key"].to_numpy(np.int64), table["target_loss"].to_numpy(float), table["background_loss"].to_numpy(float))
-    )
+    vocabulary, least = frequent_words(docs, share)
+    keys, counts = count_pairs(docs, target, vocabulary, least)
+    models = [_model(keys, n, len(vocabulary) + FIRST_WORD) for n in counts]
+    shipped = docs.sparkSession.sparkContext.broadcast((vocabulary, keys[keys >> _BITS != _ANY], models))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, keys, *common_losses = shipped.value
+        words, frequent, models = shipped.value
         for batch in batches:
             for first, texts in blocks(batch["text"].to_pylist(), lower=True):
                 pairs, lengths = _pairs(texts, words)
                 text = np.repeat(np.arange(len(texts)), lengths)
-                place, known = _find(keys, pairs)
-                sums = [np.bincount(text[known], loss[place[known]], len(texts)) for loss in common_losses]
-                ends = np.cumsum(np.bincount(text[~known], minlength=len(texts)))
-                rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(pairs[~known]))
+                place, known = _find(frequent, pairs)
+                means = []
+                for pair, rest, single in models:
+                    loss = rest[pairs >> _BITS] + single[pairs & _TOKEN]
+                    loss[known] = pair[place[known]]
+                    means.append(pa.array(np.bincount(text, loss, len(texts)) / np.maximum(lengths, 1)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, len(texts)), pa.array(lengths), *map(pa.array, sums), rare],
-                    ["doc_id", "n_tokens", "target_sum", "background_sum", "rare"],
+                    [batch["doc_id"].slice(first, len(texts)), pa.array(lengths), *means],
+                    ["doc_id", "n_tokens", "target_loss", "background_loss"],
                 )
 
-    scored = materialize(
-        docs.select("doc_id", "text")
-        .mapInArrow(score, "doc_id long, n_tokens long, target_sum double, background_sum double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()),
-        "scored",
-    )
-    rest = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(losses.where(~common), "key")
-        .groupBy("row").agg(F.sum("target_loss").alias("target_rest"), F.sum("background_loss").alias("background_rest"))
-    )
-
-    def mean(name: str) -> Column:
-        total = F.col(f"{name}_sum") + F.coalesce(f"{name}_rest", F.lit(0.0))
-        return (total / F.greatest("n_tokens", F.lit(1))).alias(f"{name}_loss")
-
-    return (
-        scored.drop("rare").join(rest, "row", "left")
-        .select("doc_id", "n_tokens", mean("target"), mean("background"))
-        .withColumn("difference", F.col("target_loss") - F.col("background_loss"))
-    )
+    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, target_loss double, background_loss double")
+    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
