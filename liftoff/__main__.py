@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--input-format", choices=("parquet", "csv"), default="parquet", help="format of the inputs")
     parser.add_argument("--mode", choices=("replace", "append", "fail"), default="replace", help="how jobs store their tables")
+    parser.add_argument("--sql", help="text of one SQL query, for sql_report")
+    parser.add_argument("--report-name", default="sql_report", help="name of the report that sql_report writes")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
@@ -44,6 +46,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"liftoff-{args.query}").getOrCreate()
     spark.conf.set("liftoff.input.format", args.input_format)
     spark.conf.set("liftoff.write.mode", args.mode)
+    if args.sql:
+        spark.conf.set("liftoff.report.sql", args.sql)
+    spark.conf.set("liftoff.report.name", args.report_name)
     df = registry[args.query](spark, args.data_dir)
     if args.output is None:
         df.show(args.show, truncate=False)

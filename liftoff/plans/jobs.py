@@ -26,7 +26,8 @@ from liftoff.operators.validation import (
     require_columns,
     validate_columns,
 )
-from liftoff.sources.catalog import qualified, store_table
+from liftoff.session import materialize
+from liftoff.sources.catalog import qualified, session_database, store_table
 from liftoff.sources.csv import read_csv, write_csv
 
 # The ten standard reports over enhanced launches, by output name.
@@ -227,3 +228,19 @@ def incremental_load(spark: SparkSession, launches: DataFrame, target: str, mont
         else:
             store_table(part, target, "replace", partition_by=["load_batch"])
     return spark.table(target)
+
+
+def sql_report(spark: SparkSession, text: str, name: str) -> DataFrame:
+    """Run SQL over the jobs' stored tables and write its result as the CSV report ``name``.
+
+    The rows are worked out in full before an earlier report of that name is replaced, so
+    a text that fails leaves it as it was.
+    """
+    current = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(session_database(spark))
+    try:
+        result = materialize(spark.sql(text), "report")
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+    write_csv(result, f"{output_root(spark)}/sql_reports/{name}", mode="overwrite")
+    return result

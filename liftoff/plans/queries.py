@@ -7,6 +7,7 @@ store tables or files write them under the session's catalog and output folder
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from liftoff.operators import (
     dedup,
     enrich,
     failures,
+    fleet,
     market,
     matching,
     outliers,
@@ -29,6 +31,7 @@ from liftoff.operators import (
     timeseries,
     validation,
 )
+from liftoff.operators.corrections import record_history
 from liftoff.operators.model import launch_success_scores
 from liftoff.plans import inputs, jobs
 from liftoff.session import scratch_path
@@ -101,6 +104,12 @@ def launch_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merge_corrections_in_place(spark, "launches_corrected", inputs.corrections(spark, data_dir))
 
 
+def launch_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each launch record and its period, stored as ``launch_history``."""
+    history = record_history(inputs.launches(spark, data_dir), inputs.corrections(spark, data_dir))
+    return store_table(history, "launch_history", "replace")
+
+
 def launch_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed launches loaded by month of arrival; the folder's own target table takes up where the last run ended."""
     name = f"launches_incremental_{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
@@ -368,6 +377,30 @@ def site_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.site_cadence(inputs.launches(spark, data_dir), inputs.launch_sites(spark, data_dir))
 
 
+def reference_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.reference_integrity(
+        inputs.launches(spark, data_dir), inputs.rockets(spark, data_dir), inputs.launch_sites(spark, data_dir),
+        inputs.raw_satellites(spark, data_dir), inputs.corrections(spark, data_dir),
+    )
+
+
+def reliability_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.reliability_growth(inputs.launches(spark, data_dir))
+
+
+def satellite_rocket_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.satellite_rocket_choice(inputs.raw_satellites(spark, data_dir), inputs.rockets(spark, data_dir), inputs.launches(spark, data_dir))
+
+
+def satellites_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.satellites_in_service(inputs.satellites(spark, data_dir))
+
+
+def launch_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly launch rows of 2023 and 2024, forecast from the records before."""
+    return fleet.launch_volume_forecast(inputs.launches(spark, data_dir), dt.date(2023, 1, 1))
+
+
 # --- satellites ----------------------------------------------------------------------------
 
 def satellite_header_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,3 +545,30 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     store_table(inputs.enhanced(spark, data_dir), "enhanced_launches", "replace")
     table = qualified(spark, "enhanced_launches").replace("`", "")
     return run_sql(spark, OUTCOMES_BY_ERA_SQL, {"table": table, "min_launches": 1})
+
+
+# What sql_report runs unless the caller supplies another text.
+OUTCOMES_BY_COUNTRY_SQL = """
+SELECT s.country, e.mission_outcome, COUNT(*) AS launches
+FROM enhanced_launches e JOIN launch_sites s ON e.site_name = s.site_name
+GROUP BY s.country, e.mission_outcome
+"""
+
+
+def sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The caller's SQL over the stored tables, also written as a CSV report.
+
+    The settings ``liftoff.report.sql`` and ``liftoff.report.name`` give the text and the
+    report's name.
+    """
+    tables = {
+        "launches": inputs.launches(spark, data_dir),
+        "rockets": inputs.rockets(spark, data_dir),
+        "launch_sites": inputs.launch_sites(spark, data_dir),
+        "enhanced_launches": inputs.enhanced(spark, data_dir),
+    }
+    for name, table in tables.items():
+        store_table(table, name, "replace")
+    orbit_mass_summary(spark, data_dir)
+    text = spark.conf.get("liftoff.report.sql", OUTCOMES_BY_COUNTRY_SQL)
+    return jobs.sql_report(spark, text, spark.conf.get("liftoff.report.name", "sql_report"))
