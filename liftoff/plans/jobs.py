@@ -26,9 +26,11 @@ from liftoff.operators.validation import (
     require_columns,
     validate_columns,
 )
+from liftoff.operators.warehouse import dimension, launch_facts
 from liftoff.session import materialize
 from liftoff.sources.catalog import qualified, session_database, store_table
 from liftoff.sources.csv import read_csv, write_csv
+from liftoff.sources.tables import COLUMN_TYPES, LAUNCH_SITES, LAUNCHES, ROCKETS, SATELLITES
 
 # The ten standard reports over enhanced launches, by output name.
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -137,8 +139,10 @@ def etl_run(
 ) -> DataFrame:
     """The whole batch run; returns the (output, rows) manifest.
 
-    ``mode`` says how launches, rockets and enhanced launches are stored: ``replace``,
-    ``append`` (this run's rows after those of earlier runs) or ``fail``.
+    ``mode`` says how all tables are stored: ``replace``,
+    ``append`` (this run's rows after those of earlier runs) or ``fail``. The imputed
+    costs, the quality report and the trend series always come from this run's launches
+    alone, the ten reports and the export from all stored ones.
 
     Order: validate the required inputs (empty or missing columns stop the run before
     anything is written), write the quality report, store launches and rockets,
@@ -162,26 +166,54 @@ def etl_run(
     entries.append(("launches", stored_launches.count()))
     stored_rockets = store_table(rockets, f"{prefix}rockets", mode)
     entries.append(("rockets", stored_rockets.count()))
-    enhanced = enhance_launches(launches, rockets) if mode == "append" else enhance_launches(stored_launches, stored_rockets)
-    enhanced = store_table(enhanced, f"{prefix}enhanced_launches", mode)
+    if mode == "append":
+        arrived = materialize(enhance_launches(launches, rockets), "enhanced-delivery")
+        enhanced = store_table(arrived, f"{prefix}enhanced_launches", mode)
+    else:
+        arrived = enhanced = store_table(enhance_launches(stored_launches, stored_rockets), f"{prefix}enhanced_launches", mode)
     entries.append(("enhanced_launches", enhanced.count()))
 
     if sites is not None and validate_columns(sites, SITE_REQUIRED) and not sites.isEmpty():
-        entries.append(("launch_sites", store_table(sites, f"{prefix}launch_sites", "replace").count()))
+        entries.append(("launch_sites", store_table(sites, f"{prefix}launch_sites", mode).count()))
     if raw_satellites is not None and not raw_satellites.isEmpty():
         summary = satellites.orbit_mass_summary(clean_satellites(raw_satellites))
         if summary is not None:
-            entries.append(("orbit_mass_summary", store_table(summary, f"{prefix}orbit_mass_summary", "replace").count()))
+            entries.append(("orbit_mass_summary", store_table(summary, f"{prefix}orbit_mass_summary", mode).count()))
 
     entries.extend(run_reports(enhanced, f"{out_dir}/reports", with_profiles=False))
     for name, build in TRENDS.items():
-        entries.append((name, write_report(build(enhanced), f"{out_dir}/{name}")))
+        entries.append((name, write_report(build(arrived), f"{out_dir}/{name}")))
     export_dir = f"{out_dir}/enhanced_launches_export"
     write_csv(enhanced, export_dir, mode="overwrite")
     entries.append(("enhanced_launches_export", read_csv(spark, export_dir, schema=enhanced.schema).count()))
     return manifest(spark, entries)
 
 
+def csv_delivery(spark: SparkSession, folder: str, mode: str = "append", prefix: str = "") -> DataFrame:
+    """The whole batch run over one delivery of CSV files (``<folder>/<table>.csv``); returns its manifest."""
+    tables = [read_csv(spark, f"{folder}/{name}.csv", null_tokens=True, types=COLUMN_TYPES) for name in (LAUNCHES, ROCKETS, LAUNCH_SITES, SATELLITES)]
+    return etl_run(spark, *tables, prefix=prefix, mode=mode)
+
+
+def star_schema(spark: SparkSession, launches: DataFrame, rockets: DataFrame, sites: DataFrame) -> DataFrame:
+    """Store ``launch_facts`` and its rocket, operator and site dimensions; returns the facts with their names.
+
+    A fact whose key is missing from its dimension stops the run.
+    """
+    facts = store_table(launch_facts(launches), "launch_facts", "replace")
+    out = facts
+    for name, column, listed in (("rocket", "rocket", rockets), ("operator", "operator", rockets), ("site", "site_name", sites)):
+        members = store_table(dimension(listed.select(column), launches.select(column)), f"{name}_dimension", "replace")
+        members = members.select(F.col("key").alias(f"{name}_key"), F.col("name").alias(column))
+        if not facts.join(members, f"{name}_key", "left_anti").isEmpty():
+            raise ValueError(f"launch facts with a {name}_key that its dimension lacks")
+        out = out.join(members, f"{name}_key")
+    return out.select(
+        "launch_id", "date", "recorded_at", "rocket_key", "rocket", "operator_key", "operator", "site_key", "site_name",
+        "payload_mass_kg", "launch_cost_m_usd", "launch_success",
+    )
+
+
 def load_launch_sites(sites: DataFrame, table: str = "launch_sites") -> DataFrame | None:
     """Store the sites unchanged when non-empty and holding the required columns, else None."""
     if not validate_columns(sites, SITE_REQUIRED) or sites.isEmpty():

@@ -110,6 +110,11 @@ def launch_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_table(history, "launch_history", "replace")
 
 
+def launch_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launch facts with the rocket, operator and site that their keys name; facts and dimensions stored."""
+    return jobs.star_schema(spark, inputs.launches(spark, data_dir), inputs.rockets(spark, data_dir), inputs.launch_sites(spark, data_dir))
+
+
 def launch_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed launches loaded by month of arrival; the folder's own target table takes up where the last run ended."""
     name = f"launches_incremental_{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"

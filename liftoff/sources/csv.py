@@ -51,11 +51,13 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     null_tokens: bool = False,
+    types: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read CSV files with a header. With no schema the types are inferred.
 
     ``null_tokens`` turns the missing-value tokens (NA, None, ...) and NaN into nulls,
-    as raw input files need.
+    as raw input files need. ``types`` then fixes the types of the columns it names, so
+    that every delivery of a table has the same; only other columns are inferred.
     """
     reader = (
         spark.read.options(**_COMMON)
@@ -71,20 +73,21 @@ def read_csv(
     if null_tokens:
         df = clean_missing(df)
         if schema is None:  # a token in a numeric column must not make it text
-            df = clean_missing(_infer_types(df))
+            df = clean_missing(_infer_types(df, types or {}))
     return df
 
 
-def _infer_types(df: DataFrame) -> DataFrame:
-    """Cast text columns whose every value is a whole number, a number or a timestamp."""
+def _infer_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns to the given types, and others whose every value is a whole number, a number or a timestamp to that."""
     kinds = {"bigint": r"[+-]?\d{1,18}", "double": r".*", "timestamp_ntz": r"\d{4}-\d\d-\d\d[ T]\d\d:.*"}
     fits = {
         (c, kind): F.coalesce(F.every(F.when(F.col(f"`{c}`").isNotNull(), F.col(f"`{c}`").rlike(f"^{form}$") & F.col(f"`{c}`").try_cast(kind).isNotNull())), F.lit(False))
         for c in df.columns
+        if c not in types
         for kind, form in kinds.items()
     }
-    found = df.agg(*[fit.alias(str(i)) for i, fit in enumerate(fits.values())]).first()
-    types: dict[str, str] = {}
+    found = df.agg(*[fit.alias(str(i)) for i, fit in enumerate(fits.values())]).first() if fits else ()
+    types = dict(types)
     for (column, kind), fit in zip(fits, found, strict=True):
         if fit:
             types.setdefault(column, kind)
