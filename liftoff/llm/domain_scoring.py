@@ -3,13 +3,13 @@
 Both are models of word pairs over one shared vocabulary and are smoothed alike. A
 document's score is its mean loss per token under the target model minus that under the
 background model: the lower, the more it reads like the target. Tokens are words and the
-end of the text. Counts cover every text in full.
+end of the text. Every word and every pair counts, however rare.
 
-The vocabulary has every word that makes up at least one in ``SHARE`` of the corpus's words;
-the others count as one unknown word. Pairs are counted over the whole corpus, and those
-that occur as often have a probability of their own; rarer ones back off to single words.
-So there are at most ``SHARE`` words and twice as many pairs (the ends of texts count as
-well), and every task can hold them.
+The tables of words and pairs grow with the corpus, so no task holds them whole. Texts are
+stored in blocks. Each block sends every distinct word and pair once, to the bucket of its
+hash; the bucket adds up the counts of all blocks and answers each with the totals of what
+it sent. So a common pair weighs no more than a rare one, and texts meet only the counts
+they need.
 """
 
 from __future__ import annotations
@@ -18,131 +18,164 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftoff.llm.words import blocks, split_hashes
+from liftoff.llm.words import split_hashes, windows
 from liftoff.session import materialize
 
-SHARE = 1 << 20
 SMOOTHING = 4.0
-# Token numbers: the end of a text (also what comes before its first word), unknown words, then the vocabulary.
-END, UNKNOWN, FIRST_WORD = 0, 1, 2
-_BITS = 21
-_TOKEN = (1 << _BITS) - 1
-# In place of the token before: the count is of a single token.
-_ANY = _TOKEN
-
-
-def _find(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each value in sorted keys (0 if absent), and whether it is there."""
-    if not len(keys):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    place = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-    there = keys[place] == values
-    return np.where(there, place, 0), there
-
-
-def _pairs(texts: list[bytes], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token with the one before it, as one number, and the number of tokens of each text."""
+# Text in a block, and text for which there is a bucket.
+BLOCK_BYTES = 1 << 24
+BUCKET_BYTES = 1 << 25
+MIN_BUCKETS = 64
+# The end of a text (also what comes before its first word) among the hashes of words.
+END = np.uint64(0)
+# The lowest bit of a key tells words from pairs.
+_WORD = np.uint64(1)
+# Stands between the texts of a block: no UTF-8 text has this byte.
+_BREAK = b"\xff"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Unsigned 64-bit numbers, compressed with bytes of the same rank side by side."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
+def _in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[list[int | None], list[bytes]]]:
+    """Ids (if there are any) and lower-cased texts of consecutive rows, about ``size`` bytes at a time."""
+    ids, texts, held = [], [], 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            ids.append(row.get("doc_id"))
+            texts.append((row["text"] or "").encode().lower())
+            held += len(texts[-1])
+            if held >= size:
+                yield ids, texts
+                ids, texts, held = [], [], 0
+    if texts:
+        yield ids, texts
+
+
+def _keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, the place among them of each token and then of each pair, their counts, and tokens per text."""
     words = split_hashes(texts)
     lengths = np.array([len(w) + 1 if len(w) else 0 for w in words])
-    place, known = _find(vocabulary, np.concatenate(words).view(np.int64))
-    tokens = np.full(lengths.sum(), END, np.int64)
+    tokens = np.full(lengths.sum(), END)
     inside = np.ones(len(tokens), bool)
     inside[np.cumsum(lengths)[lengths > 0] - 1] = False
-    tokens[inside] = np.where(known, place + FIRST_WORD, UNKNOWN)
-    before = np.concatenate([[END], tokens])[:-1]
-    return before << _BITS | tokens, lengths
-
-
-def _counts(keys: np.ndarray) -> pa.RecordBatch:
-    found, n = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
-
-
-def frequent_words(docs: DataFrame, share: int = SHARE) -> tuple[np.ndarray, float]:
-    """Sorted hashes of the words that make up at least one in ``share`` of all words in ``text``, and that number."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in blocks(batch["text"].to_pylist(), lower=True):
-                yield _counts(np.concatenate(split_hashes(texts)).view(np.int64))
-
-    words = materialize(docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
-    least = (words.agg(F.sum("n")).first()[0] or 0) / share
-    return np.sort(words.where(F.col("n") >= least).select("key").toPandas()["key"].to_numpy(np.int64)), least
+    tokens[inside] = np.concatenate(words)
+    pairs = windows(np.append(END, tokens), 2)
+    return *np.unique(np.concatenate([tokens | _WORD, pairs & ~_WORD]), return_inverse=True, return_counts=True), lengths
 
 
-def count_pairs(docs: DataFrame, target: DataFrame, vocabulary: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts (a row each for ``target`` and ``docs``) of single tokens and of pairs that ``docs`` has ``least`` times."""
-    shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _send(block: int | None, texts: list[bytes], in_target: np.ndarray, buckets: int) -> pa.Table:
+    """A row for each bucket with the keys (as steps from one to the next) and their counts in both models.
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in blocks(batch["text"].to_pylist(), lower=True):
-                pairs = _pairs(texts, shipped.value)[0]
-                yield _counts(pairs)
-                yield _counts(pairs & _TOKEN | _ANY << _BITS)
-
-    background, wanted = (t.select("text").mapInArrow(count, "key long, n long") for t in (docs, target))
-    none = F.lit(0).cast("long")
-    counted = (
-        background.select("key", none.alias("in_target"), "n")
-        .unionByName(wanted.select("key", F.col("n").alias("in_target"), none.alias("n")))
-        .groupBy("key").agg(F.sum("in_target").alias("in_target"), F.sum("n").alias("n"))
-        .where((F.col("n") >= least) | (F.shiftright("key", _BITS) == _ANY))
-        .toPandas()  # bounded by ``share``: see the module's text
-        .sort_values("key")
-    )
-    return counted["key"].to_numpy(np.int64), counted[["in_target", "n"]].to_numpy(float).T
-
-
-def _model(keys: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Losses of the pairs, and for all others of leaving the token before and of the single token.
-
-    What a token's frequent pairs leave of its count goes to all tokens by their own frequency.
+    ``in_target`` has a 1 for each text of the target. Texts without a block are no part of the background.
     """
-    single = np.zeros(size)
-    is_pair = keys >> _BITS != _ANY
-    single[keys[~is_pair] & _TOKEN] = counts[~is_pair]
-    before, token, n = keys[is_pair] >> _BITS, keys[is_pair] & _TOKEN, counts[is_pair]
-    likely = (single + 1) / (single.sum() + size)
-    rest = (single - np.bincount(before, n, size) + SMOOTHING) / (single + SMOOTHING)
-    pair = n / (single[before] + SMOOTHING) + rest[before] * likely[token]
-    return tuple(-np.log(p).astype(np.float32) for p in (pair, rest, likely))
-
-
-def score_documents(docs: DataFrame, target: DataFrame, share: int = SHARE) -> DataFrame:
-    """Score each row of ``doc_id, text`` by models of the ``text`` of ``target`` and of ``docs``.
+    keys, place, n, lengths = _keys(texts)
+    wanted = np.bincount(place, np.tile(np.repeat(in_target, lengths), 2), len(keys))
+    edges = np.searchsorted(keys, np.arange(1, buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets))
+    steps = [_pack(np.diff(k, prepend=END)) for k in np.split(keys, edges)]
+    counts = [pa.array([_pack(x) for x in np.split(c, edges)]) for c in (wanted, n * (block is not None))]
+    return pa.Table.from_arrays([pa.array(range(buckets)), pa.array([block] * buckets, pa.int64()), pa.array(steps), *counts], ["bucket", "block", "keys", "target", "background"])
+
+
+def _add_up(sent: pa.Table) -> pa.Table:
+    """Answer each block of a bucket with the totals of its keys."""
+    parts = [np.cumsum(_unpack(k), dtype=np.uint64) for k in sent["keys"].to_pylist()]
+    blocks, ends = sent["block"].to_pylist(), np.cumsum([len(p) for p in parts])
+    distinct, place = np.unique(np.concatenate(parts), return_inverse=True)
+    is_word = distinct & _WORD == _WORD
+    answer = {"block": [b for b in blocks if b is not None]}
+    rows = len(answer["block"])
+    answer |= {"bucket": [sent["bucket"][0].as_py()] * rows, "n_words": [int(is_word.sum())] * rows}
+    for name in ("target", "background"):
+        counts = np.bincount(place, np.concatenate([_unpack(x) for x in sent[name].to_pylist()]), len(distinct))
+        answer[f"{name}_tokens"] = [int(counts[is_word].sum())] * rows
+        answer[name] = [_pack(counts[p]) for b, p in zip(blocks, np.split(place, ends[:-1]), strict=True) if b is not None]
+    return pa.Table.from_pydict(answer, _ANSWER)
+
+
+_ANSWER = pa.schema(
+    [(c, pa.int64()) for c in ("block", "bucket", "n_words", "target_tokens", "background_tokens")] + [(c, pa.binary()) for c in ("target", "background")]
+)
+
+
+def _score(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Mean losses of a block's texts from the answers of all buckets."""
+    texts = zstandard.decompress(block["texts"][0].as_py()).split(_BREAK)
+    _, place, _, lengths = _keys(texts)
+    answers = answers.sort_by("bucket")
+    size = sum(answers["n_words"].to_pylist()) + 1  # one for all words never seen
+    text = np.repeat(np.arange(len(texts)), lengths)
+    means = []
+    for name in ("target", "background"):
+        single, pair = np.split(np.concatenate([_unpack(x) for x in answers[name].to_pylist()])[place].astype(float), 2)
+        likely = (single + 1) / (sum(answers[f"{name}_tokens"].to_pylist()) + size)
+        before = np.roll(single, 1)  # the last token is an end, as is what comes before the first
+        loss = -np.log((pair + SMOOTHING * likely) / (before + SMOOTHING))
+        means.append(pa.array(np.bincount(text, loss, len(texts)) / np.maximum(lengths, 1)))
+    return pa.Table.from_arrays([pa.array(block["doc_ids"][0].as_py(), pa.int64()), pa.array(lengths), *means], ["doc_id", "n_tokens", "target_loss", "background_loss"])
+
+
+def score_documents(docs: DataFrame, target: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Score each row of ``doc_id, text`` by models of the texts of ``target`` and of ``docs``.
+
+    ``target`` has a ``text`` column, or else the ``doc_id`` of those rows of ``docs`` that are
+    the target, which saves moving their texts.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``target_loss``,
     ``background_loss`` (both mean nats per token) and ``difference``. A-Z are lower-cased. A
     text that is null or has no words has no tokens and zeros. With an empty target its
-    model is uniform. ``share`` (at most SHARE) sets what counts as frequent. Rows that
-    repeat an id, or have none, keep a row each; other columns are ignored.
+    model is uniform. Rows that repeat an id, or have none, keep a row each; other columns
+    are ignored. Tasks work on about ``block_bytes`` of text at a time, which does not
+    change the scores.
     """
-    vocabulary, least = frequent_words(docs, share)
-    keys, counts = count_pairs(docs, target, vocabulary, least)
-    models = [_model(keys, n, len(vocabulary) + FIRST_WORD) for n in counts]
-    shipped = docs.sparkSession.sparkContext.broadcast((vocabulary, keys[keys >> _BITS != _ANY], models))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, frequent, models = shipped.value
-        for batch in batches:
-            for first, texts in blocks(batch["text"].to_pylist(), lower=True):
-                pairs, lengths = _pairs(texts, words)
-                text = np.repeat(np.arange(len(texts)), lengths)
-                place, known = _find(frequent, pairs)
-                means = []
-                for pair, rest, single in models:
-                    loss = rest[pairs >> _BITS] + single[pairs & _TOKEN]
-                    loss[known] = pair[place[known]]
-                    means.append(pa.array(np.bincount(text, loss, len(texts)) / np.maximum(lengths, 1)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, len(texts)), pa.array(lengths), *means],
-                    ["doc_id", "n_tokens", "target_loss", "background_loss"],
-                )
-
-    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, target_loss double, background_loss double")
+
+    def store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, (ids, texts) in enumerate(_in_blocks(batches, block_bytes)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([first + number]), pa.array([ids], pa.list_(pa.int64())), pa.array([sum(map(len, texts))]), pa.array([zstandard.compress(_BREAK.join(texts))])],
+                ["block", "doc_ids", "size", "texts"],
+            )
+
+    stored = materialize(docs.select("doc_id", "text").mapInArrow(store, "block long, doc_ids array<long>, size long, texts binary"), "blocks")
+    buckets = max(MIN_BUCKETS, (stored.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES)
+
+    def send(block: pa.Table, chosen: pa.Table) -> pa.Table:
+        texts = zstandard.decompress(block["texts"][0].as_py()).split(_BREAK)
+        in_target = np.zeros(len(texts), np.int64)
+        in_target[chosen["place"].to_numpy()] = 1
+        return _send(block["block"][0].as_py(), texts, in_target, buckets)
+
+    def send_target(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _in_blocks(batches, block_bytes):
+            yield from _send(None, texts, np.ones(len(texts), np.int64), buckets).to_batches()
+
+    schema = "bucket long, block long, keys binary, target binary, background binary"
+    apart = "text" in target.columns
+    places = stored.select(F.col("block").alias("of_block"), F.posexplode("doc_ids").alias("place", "doc_id"))
+    chosen = places.where(F.lit(False)) if apart else places.join(target.select("doc_id"), "doc_id", "left_semi")
+    # Both groupings of the stored blocks are alike, so Spark moves the texts once.
+    sent = stored.groupBy("block").cogroup(chosen.select("of_block", "place").groupBy("of_block")).applyInArrow(send, schema)
+    if apart:
+        sent = sent.unionByName(target.select("text").mapInArrow(send_target, schema))
+    answers = (
+        sent
+        .groupBy("bucket")
+        .applyInArrow(_add_up, "block long, bucket long, n_words long, target_tokens long, background_tokens long, target binary, background binary")
+    )
+    scored = (
+        stored.groupBy("block").cogroup(answers.groupBy("block"))
+        .applyInArrow(_score, "doc_id long, n_tokens long, target_loss double, background_loss double")
+    )
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -103,6 +103,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document reads like those labelled as good than like the whole corpus."""
     docs = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     # Labels grow with the corpus, so few are joined the same way as many: by shuffling both sides.
-    return score_documents(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"))
+    return score_documents(docs, good.hint("merge"))
