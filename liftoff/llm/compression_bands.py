@@ -3,7 +3,9 @@
 Repetitive text compresses far better than prose, and encoded or random text hardly at
 all. Each whole text and each fixed chunk of it is compressed with zstandard; the ratios
 must lie in a band. Longer texts compress better, so the whole text's band depends on
-its length.
+its length. The lower limits lie between prose and random text, and depend on the script:
+random Latin letters compress as well as prose in Chinese characters. Random letters of
+other small alphabets, such as Cyrillic or kana, compress like prose and pass.
 """
 
 from __future__ import annotations
@@ -17,10 +19,16 @@ from pyspark.sql import DataFrame
 
 from liftoff.llm.words import blocks, split_hashes, windows
 
-# Lowest and highest ratio of whole texts from so many bytes on.
-WHOLE_BANDS = [(0, 1.05, 2.6), (1_000, 1.2, 3.0), (4_000, 1.3, 3.4), (16_000, 1.4, 4.0), (64_000, 1.4, 5.0)]
+# Highest ratio of whole texts from so many bytes on.
+WHOLE_MOST = [(0, 2.6), (1_000, 3.0), (4_000, 3.4), (16_000, 4.0), (64_000, 5.0)]
+# Lowest ratio, for texts of mostly one byte per character and for others.
+WHOLE_LEAST_LATIN = [(0, 1.2), (500, 1.3), (1_000, 1.45), (2_000, 1.7), (4_000, 1.8), (16_000, 2.0)]
+WHOLE_LEAST_OTHER = [(0, 1.05), (1_000, 1.3), (1_500, 1.36), (2_000, 1.42), (4_000, 1.5), (16_000, 1.7)]
+LATIN_BYTES = 1.5
 CHUNK_BYTES = 4_096
-CHUNK_BAND = (1.2, 3.4)
+CHUNK_MOST = 3.4
+CHUNK_LEAST_LATIN = 1.7
+CHUNK_LEAST_OTHER = 1.45
 # A text fails when more than this share of its chunks lies outside the chunk band.
 CHUNK_SHARE = 0.25
 LEVEL = 3
@@ -58,15 +66,20 @@ def repeated_words(hashes: np.ndarray) -> int:
     return int(covered.sum())
 
 
+def _limit(limits: list[tuple[int, float]], size: int) -> float:
+    return next(limit for least, limit in reversed(limits) if size >= least)
+
+
 def compression(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
     """Ratio of the whole text, share of chunks outside their band, and whether both pass."""
     whole = len(data) / max(1, len(compressor.compress(data)))
     # A short rest says little on its own, so it joins no chunk.
     starts = range(0, max(1, len(data) - CHUNK_BYTES // 2), CHUNK_BYTES) if len(data) >= CHUNK_BYTES else ()
     ratios = [len(part := data[i : i + CHUNK_BYTES]) / len(compressor.compress(part)) for i in starts]
-    odd = sum(not CHUNK_BAND[0] <= r <= CHUNK_BAND[1] for r in ratios) / max(1, len(ratios))
-    low, high = next((low, high) for least, low, high in reversed(WHOLE_BANDS) if len(data) >= least)
-    return whole, odd, low <= whole <= high and odd <= CHUNK_SHARE
+    latin = len(data) < LATIN_BYTES * len(data.decode())
+    whole_least, chunk_least = (WHOLE_LEAST_LATIN, CHUNK_LEAST_LATIN) if latin else (WHOLE_LEAST_OTHER, CHUNK_LEAST_OTHER)
+    odd = sum(not chunk_least <= r <= CHUNK_MOST for r in ratios) / max(1, len(ratios))
+    return whole, odd, _limit(whole_least, len(data)) <= whole <= _limit(WHOLE_MOST, len(data)) and odd <= CHUNK_SHARE
 
 
 def _word_failure(hashes: np.ndarray) -> tuple[int, bool]:
