@@ -233,17 +233,23 @@ def incremental_load(spark: SparkSession, launches: DataFrame, target: str, mont
     """Load launch rows into ``target`` in batches by calendar month of recorded_at.
 
     The target is partitioned by ``load_batch`` (first day of the month) and is its own
-    record of progress: a month is loaded when the source has another number of rows for
-    it than the target, so late rows of a loaded month are never missed, and a restart
-    after any stop goes on with what is not yet there. Each commit replaces whole months,
-    ``months_per_commit`` at a time, so none is ever loaded twice.
+    record of progress: a month is loaded when its rows in the source are not those in the
+    target, by their number and a checksum that ignores their order. So late, withdrawn and
+    revised rows of a loaded month are never missed, and a restart after any stop goes on
+    with what is not yet there. A month that the source does not have at all stays as it is.
+    Each commit replaces whole months, ``months_per_commit`` at a time, so none is ever
+    loaded twice.
     """
     target = qualified(spark, target)
     staged = launches.withColumn("load_batch", month_start(F.col("recorded_at")))
 
+    # Hashes skip nulls, so which columns are null is hashed as well.
+    row_hash = F.xxhash64(*staged.columns, *(F.col(c).isNull() for c in staged.columns)).cast("decimal(20,0)")
+
     def rows_by_month(df: DataFrame) -> dict:
-        """Bounded by the calendar, not by the data."""
-        return {r["load_batch"]: r["count"] for r in df.groupBy("load_batch").count().collect()}
+        """Number and checksum of each month's rows; bounded by the calendar, not by the data."""
+        months = df.groupBy("load_batch").agg(F.count("*").alias("rows"), F.sum(row_hash).alias("checksum"))
+        return {r["load_batch"]: (r["rows"], r["checksum"]) for r in months.collect()}
 
     held = rows_by_month(spark.table(target)) if spark.catalog.tableExists(target) else {}
     months = sorted(month for month, rows in rows_by_month(staged).items() if held.get(month) != rows)

@@ -54,6 +54,16 @@ def test_incremental_load_takes_late_rows_and_resumes(spark):
         assert out.select("load_batch").distinct().count() == 5
 
 
+def test_incremental_load_takes_changed_rows_of_a_full_month(spark):
+    def rows(ids, cost):
+        return spark.createDataFrame([launch(i, "r", "o", "e", 1.0, cost, 1, None, recorded=dt.datetime(2000, 1, 3)) for i in ids], LAUNCH_SCHEMA)
+
+    target = f"inc_{uuid.uuid4().hex[:8]}"
+    for df in (rows((1, 2), 5.0), rows((1, 3), 5.0), rows((1, 3), 6.0)):  # then one withdrawn and one late row, then a revised cost
+        out = jobs.incremental_load(spark, df, target)
+        assert sorted(map(tuple, out.drop("load_batch").collect())) == sorted(map(tuple, df.collect()))
+
+
 def test_failed_replacement_keeps_the_table(spark):
     name = f"t_{uuid.uuid4().hex[:8]}"
     store_table(spark.range(3), name, "replace")
