@@ -2,8 +2,9 @@
 
 Each sequence has limits on tokens, on segments (pieces of documents) and on tokens that
 bear loss. Every partition packs its own documents from a small pool: the next piece is
-the one whose demands have the largest dot product with what the sequence has left, so
-long pieces go where tokens abound and short ones where segments do. When no whole piece
+the one whose demands have the largest dot product with what the sequence has left.
+Every piece is one segment, so that limit ends a sequence but favours no piece, and
+without prompts the largest piece that fits comes next. When no whole piece
 fits, one is cut to fill the rest. Documents longer than a sequence are cut first. What a
 partition has left at its end goes to sequences whose lengths are powers of two.
 """
