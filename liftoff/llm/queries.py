@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftoff.llm.byte_pairs import decode_ids, encode_texts, little_endian, read_ranks, vocabulary_path
 from liftoff.llm.capture_archive import capture_index, write_archives
 from liftoff.llm.compression_bands import judge_quality
 from liftoff.llm.decontamination import find_contamination
 from liftoff.llm.domain_scoring import score_documents
+from liftoff.llm.filter_audit import audit_text_filters
 from liftoff.llm.near_duplicates import near_duplicates
+from liftoff.llm.ranked_search import search_documents
 from liftoff.llm.secret_ledger import scan_versions
 from liftoff.llm.sequence_packing import pack_documents
 from liftoff.llm.token_counts import count_tokens
@@ -29,6 +32,28 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, data_dir, "documents"))
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents most like each benchmark item, by its words."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order, per language."""
+    return audit_text_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids, and of the bytes that they decode to."""
+    ranks = read_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and of how many words."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
