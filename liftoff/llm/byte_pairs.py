@@ -168,25 +168,22 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], sample_texts: int = S
         line = F.get(table, (F.crc32(word.cast("binary")) % _SLOTS).cast("int"))
         after = F.call_function("substring_index", line, F.concat(F.lit("\1"), word, F.lit("\2")), F.lit(-1))
         found = F.substring_index(after, "\1", 1)  # nothing, where the line lacks the word
-        return F.when(found != "", found).otherwise(F.array_join(_fold(word, ranks).cast("array<string>"), " "))
+        return _let(found, lambda x: F.when(x != "", x).otherwise(F.array_join(_fold(word, ranks).cast("array<string>"), " ")))
 
     joined = F.array_join(F.transform(_words(F.col("text")), ids), " ")
     return docs.withColumn("ids", F.when(F.length("text") > 0, F.split(joined, " ").cast("array<int>")).otherwise(F.array().cast("array<int>")))
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that token ids stand for: their pieces one after another. Null ids give null, and so does an unknown id."""
+    """The bytes that token ids stand for: their pieces one after another. Null ids give null."""
     pieces = [""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece.hex()
     table = _constant(pieces, "array<string>")
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.element_at(table, i + 1)), ""))
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
 
 
-def little_endian(ids: Column) -> Column:
-    """Ids as unsigned 32-bit integers, lowest byte first, in one binary value."""
-    def swapped(i: Column) -> Column:
-        low, high = i.bitwiseAND(0xFF) * (1 << 24), i.bitwiseAND(0xFF00) * (1 << 8)
-        return F.lpad(F.hex(low.cast("long") + high + F.shiftright(i, 8).bitwiseAND(0xFF00)), 8, "0")
-
-    return F.unhex(F.array_join(F.transform(ids.cast("array<bigint>"), swapped), ""))
+def little_endian(ids: Column, ranks: dict[bytes, int]) -> Column:
+    """Token ids as unsigned 32-bit integers, lowest byte first, in one binary value."""
+    table = _constant([i.to_bytes(4, "little").hex() for i in range(max(ranks.values()) + 1)], "array<string>")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))

@@ -49,7 +49,7 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(little_endian(F.col("ids"), ranks), 256).alias("ids_sha256"),
         F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
 

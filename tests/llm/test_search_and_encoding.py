@@ -114,7 +114,7 @@ def test_byte_pairs(spark, ranks):
     docs = spark.createDataFrame([(i % 100, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     for known in (0, 50):
         encoded = encode_texts(docs, ranks, known_words=known)
-        rows = encoded.select("text", "ids", little_endian(F.col("ids")).alias("packed"), decode_ids(F.col("ids"), ranks).alias("back")).collect()
+        rows = encoded.select("text", "ids", little_endian(F.col("ids"), ranks).alias("packed"), decode_ids(F.col("ids"), ranks).alias("back")).collect()
         assert len(rows) == len(texts)
         for r in rows:
             assert r.ids == library.encode_ordinary(r.text or "")
