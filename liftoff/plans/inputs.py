@@ -9,6 +9,7 @@ from liftoff.operators.ingest import clean_launches, clean_satellites
 from liftoff.session import fingerprint, scratch_scope, spread
 from liftoff.sources.catalog import qualified, store_table
 from liftoff.sources.tables import (
+    LAUNCH_BOOKINGS,
     LAUNCH_CORRECTIONS,
     LAUNCH_SITES,
     LAUNCHES,
@@ -67,3 +68,7 @@ def enhanced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enhanced_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_with_audit(launches(spark, data_dir), rockets(spark, data_dir))
+
+
+def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LAUNCH_BOOKINGS)

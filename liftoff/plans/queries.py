@@ -31,8 +31,13 @@ from liftoff.operators import (
     timeseries,
     validation,
 )
-from liftoff.operators.corrections import record_history
+from liftoff.operators.asof import vehicle_records
+from liftoff.operators.corrections import merge_corrections, record_history
+from liftoff.operators.difference import table_difference
 from liftoff.operators.model import launch_success_scores
+from liftoff.operators.names import organisation_matches
+from liftoff.operators.ranges import orbit_crowding as crowding
+from liftoff.operators.survival import first_failure_survival as survival
 from liftoff.plans import inputs, jobs
 from liftoff.session import scratch_path
 from liftoff.sources.catalog import qualified, store_table
@@ -433,6 +438,43 @@ def mission_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
     return satellites.mission_deployment(inputs.raw_satellites(spark, data_dir))
 
 
+def satellite_vehicle_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each satellite, its vehicle's flight record as it stood before launch day."""
+    return vehicle_records(inputs.satellites(spark, data_dir), inputs.launches(spark, data_dir))
+
+
+def orbit_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each satellite, how many others cross its range of altitudes."""
+    return crowding(inputs.raw_satellites(spark, data_dir))
+
+
+# --- checks across tables and versions -------------------------------------------------
+
+def organisation_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organisation names within two edits of each other, to review before they are merged."""
+    satellites = inputs.raw_satellites(spark, data_dir)
+    return organisation_matches([
+        inputs.launches(spark, data_dir).select("operator"),
+        inputs.rockets(spark, data_dir).select("operator"),
+        inputs.launch_sites(spark, data_dir).select("operator"),
+        satellites.select("operator_owner"),
+        satellites.select("contractor"),
+        inputs.bookings(spark, data_dir).select("customer"),
+    ])
+
+
+def launch_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches added, removed or changed between the records of the end of 2023 and the corrected ones of today."""
+    launches = inputs.launches(spark, data_dir)
+    old = launches.where(F.col("recorded_at") < F.lit("2024-01-01").cast("timestamp_ntz"))
+    return table_difference(old, merge_corrections(launches, inputs.corrections(spark, data_dir)), "launch_id")
+
+
+def first_failure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rockets without a failure after so many flights."""
+    return survival(inputs.launches(spark, data_dir))
+
+
 # --- streaming (each run reads everything available now, then returns the final state) --
 
 def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:

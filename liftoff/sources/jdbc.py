@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftoff.sources.catalog import WRITE_MODES
+# Spark's names for the ways to treat a table that exists.
+_SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "replace", properties: dict | None = None) -> None:
     """Write df into a database table (replace, append or fail when present)."""
-    df.write.jdbc(url, table, mode=WRITE_MODES[mode], properties=properties or {})
+    df.write.jdbc(url, table, mode=_SAVE_MODES[mode], properties=properties or {})
 
 
 def read_jdbc_ranges(

@@ -15,20 +15,21 @@ ROCKETS = "rockets"
 LAUNCH_SITES = "launch_sites"
 SATELLITES = "satellites"
 LAUNCH_CORRECTIONS = "launch_corrections"
+LAUNCH_BOOKINGS = "launch_bookings"
 
 # Types of the catalogue's columns, for input that carries none.
 _NAMES_BY_TYPE = {
-    "bigint": "launch_id satellite_id correction_id first_flight payload_to_leo_kg payload_to_gto_kg first_stage_engines "
+    "bigint": "launch_id booking_id satellite_id correction_id first_flight payload_to_leo_kg payload_to_gto_kg first_stage_engines "
     "launches_total active_from active_to total_launches altitude_m launch_pads",
     "int": "launch_success reusable is_active_2024",
-    "double": "payload_mass_kg launch_cost_m_usd historical_success_rate launch_cost_m_usd_2024 cost_per_kg_usd height_m "
+    "double": "payload_mass_kg booked_mass_kg launch_cost_m_usd historical_success_rate launch_cost_m_usd_2024 cost_per_kg_usd height_m "
     "mass_tonnes latitude longitude success_rate latitude_advantage longitude_of_geo_degrees perigee_km apogee_km eccentricity "
     "inclination_degrees period_minutes launch_mass_kg dry_mass_kg power_watts expected_lifetime_yrs norad_number",
-    "timestamp_ntz": "recorded_at corrected_at",
+    "timestamp_ntz": "recorded_at corrected_at booked_at",
     "string": "date rocket operator rocket_era site_name mission_name failure_mode country era rocket_type propellant status_2024 "
     "name_and_alternate_names current_official_name country_of_un_registry country_of_operator operator_owner users purpose "
     "detailed_purpose class_of_orbit type_of_orbit date_of_launch contractor country_of_contractor launch_site launch_vehicle "
-    "cospar_number comments action source_note",
+    "cospar_number comments action source_note customer status",
 }
 COLUMN_TYPES = {name: kind for kind, names in _NAMES_BY_TYPE.items() for name in names.split()}
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("launches", "rockets", "launch_sites", "satellites", "launch_corrections")
+TABLES = ("launches", "rockets", "launch_sites", "satellites", "launch_corrections", "launch_bookings")
 
 
 def data_root() -> str:
