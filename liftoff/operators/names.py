@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftoff.functions.text import fold_text
+from liftoff.session import materialize
 
 MAX_EDITS = 2
 # Names up to this length are indexed by shortened spellings.
@@ -75,7 +76,7 @@ def close_names(names: DataFrame) -> DataFrame:
 
 def organisation_matches(columns: Sequence[DataFrame]) -> DataFrame:
     """Pairs of close names among several text columns, with how often each name is used."""
-    uses = name_uses(columns)
+    uses = materialize(name_uses(columns), "name-uses")
     pairs = close_names(uses.select("name"))
     return (
         pairs.join(uses.toDF("name_a", "uses_a"), "name_a").join(uses.toDF("name_b", "uses_b"), "name_b")

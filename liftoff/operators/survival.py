@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftoff.functions.text import strip_space
+from liftoff.session import materialize
 
 
 def first_failure_survival(launches: DataFrame) -> DataFrame:
@@ -16,11 +17,12 @@ def first_failure_survival(launches: DataFrame) -> DataFrame:
     never failed is watched up to its last flight, so it counts for as long as it flew.
     Flights are only counted per rocket, so a busy rocket needs no sorted window.
     """
-    flights = (
+    flights = materialize(
         launches.where("date is not null and rocket is not null and launch_success is not null")
         .groupBy(F.lower(strip_space(F.col("rocket"))).alias("vehicle"), "launch_id")
         .agg(F.min("date").alias("date"), F.max("launch_success").alias("success"))
-        .select("vehicle", "success", F.struct("date", "launch_id").alias("at"))
+        .select("vehicle", "success", F.struct("date", "launch_id").alias("at")),
+        "flights",
     )
     first = flights.groupBy("vehicle").agg(F.min(F.when(F.col("success") == 0, F.col("at"))).alias("failed_at"))
     watched = flights.join(first, "vehicle").where(F.col("failed_at").isNull() | (F.col("at") <= F.col("failed_at")))

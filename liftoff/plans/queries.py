@@ -44,6 +44,7 @@ from liftoff.sources.catalog import qualified, store_table
 from liftoff.sources.csv import read_csv, write_csv
 from liftoff.sources.tables import LAUNCH_CORRECTIONS, LAUNCHES, table_path
 from liftoff.streaming import jobs as streams
+from liftoff.streaming.matching import close_matches, correction_matches, start_correction_match
 from liftoff.streaming.sinks import UpsertLog
 from liftoff.streaming.sources import parquet_stream
 
@@ -520,12 +521,24 @@ def streaming_launch_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Launches kept current as corrections stream in (correction states upserted per batch)."""
-    checkpoint, _ = _stream_run(spark, "stream-corrections")
+    """Launches table kept current as corrections stream in: every micro-batch updates it."""
+    checkpoint, run = _stream_run(spark, "stream-corrections")
     log = UpsertLog(checkpoint.rsplit("/", 1)[0] + "/states", ["launch_id"])
+    table = f"stream_launches_{run}"
+    columns = store_table(inputs.launches(spark, data_dir), table, "replace").columns
     stream = parquet_stream(spark, table_path(data_dir, LAUNCH_CORRECTIONS))
-    streams.await_completion(streams.start_corrections_upsert(stream, log, checkpoint))
-    return store_table(streams.current_launches(inputs.launches(spark, data_dir), log), "stream_launches", "replace")
+    streams.await_completion(streams.start_corrections_upsert(stream, log, checkpoint, table))
+    spark.catalog.refreshTable(qualified(spark, table))  # the stream replaced its files from a session of its own
+    return spark.table(qualified(spark, table)).select(columns)
+
+
+def streaming_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each correction, whether a record of its launch came within seven days, from two streams."""
+    checkpoint, _ = _stream_run(spark, "stream-matches")
+    log = UpsertLog(checkpoint.rsplit("/", 1)[0] + "/decided", ["correction_id"])
+    launches, corrections = (parquet_stream(spark, table_path(data_dir, t)) for t in (LAUNCHES, LAUNCH_CORRECTIONS))
+    streams.await_completion(start_correction_match(launches, corrections, log, checkpoint))
+    return close_matches(correction_matches(spark, log), inputs.corrections(spark, data_dir))
 
 
 # --- building blocks exposed as queries ------------------------------------------------
