@@ -19,6 +19,7 @@ from liftoff.operators.corrections import merge_corrections
 from liftoff.operators.enrich import enhance_launches
 from liftoff.operators.ingest import clean_launches, clean_satellites
 from liftoff.operators.quality import quality_report
+from liftoff.operators.reach import merge_summaries, monthly_summaries
 from liftoff.operators.validation import (
     LAUNCH_REQUIRED,
     ROCKET_REQUIRED,
@@ -282,3 +283,18 @@ def sql_report(spark: SparkSession, text: str, name: str) -> DataFrame:
         spark.catalog.setCurrentDatabase(current)
     write_csv(result, f"{output_root(spark)}/sql_reports/{name}", mode="overwrite")
     return result
+
+
+def update_launch_summaries(spark: SparkSession, launches: DataFrame, table: str) -> DataFrame:
+    """Add the records that arrived since the last run to the stored monthly summaries, and return them.
+
+    Only records at or after the latest arrival already summarised are read. A run repeated
+    after a stop changes nothing, as the table is replaced in one step.
+    """
+    name = qualified(spark, table)
+    if not spark.catalog.tableExists(name):
+        return store_table(monthly_summaries(launches), table, "replace")
+    stored = spark.table(name)
+    last = stored.agg(F.max("recorded_to")).first()[0]
+    new = launches if last is None else launches.where(F.col("recorded_at") >= F.lit(str(last)).cast("timestamp_ntz"))
+    return store_table(merge_summaries(stored, monthly_summaries(new)), table, "replace")

@@ -37,9 +37,11 @@ from liftoff.operators.difference import table_difference
 from liftoff.operators.model import launch_success_scores
 from liftoff.operators.names import organisation_matches
 from liftoff.operators.ranges import orbit_crowding as crowding
+from liftoff.operators.reach import launch_reach
+from liftoff.operators.shifts import reliability_shifts
 from liftoff.operators.survival import first_failure_survival as survival
 from liftoff.plans import inputs, jobs
-from liftoff.session import scratch_path
+from liftoff.session import fingerprint, scratch_path
 from liftoff.sources.catalog import qualified, store_table
 from liftoff.sources.csv import read_csv, write_csv
 from liftoff.sources.tables import LAUNCH_CORRECTIONS, LAUNCHES, table_path
@@ -476,6 +478,20 @@ def first_failure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival(inputs.launches(spark, data_dir))
 
 
+def operator_launch_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different launches each operator reported in any twelve months, from stored monthly summaries.
+
+    The summaries are kept for as long as the input's files stay as they are.
+    """
+    table = "launch_summaries_" + fingerprint(spark, [table_path(data_dir, LAUNCHES)])
+    return launch_reach(jobs.update_launch_summaries(spark, inputs.launches(spark, data_dir), table))
+
+
+def operator_reliability_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods between which an operator's success rate shifted lastingly."""
+    return reliability_shifts(inputs.launches(spark, data_dir))
+
+
 # --- streaming (each run reads everything available now, then returns the final state) --
 
 def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
