@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts whose words are counted, and how many of their words are kept as a constant.
 SAMPLE_TEXTS = 20_000
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 
 _SLOTS = 1 << 16
 # Ids are below 2**20; a word in longer form than this is merged everywhere at once.
