@@ -34,10 +34,12 @@ from liftoff.operators import (
 from liftoff.operators.asof import vehicle_records
 from liftoff.operators.corrections import merge_corrections, record_history
 from liftoff.operators.difference import table_difference
+from liftoff.operators.ingest import clean_launches
 from liftoff.operators.model import launch_success_scores
 from liftoff.operators.names import organisation_matches
 from liftoff.operators.ranges import orbit_crowding as crowding
 from liftoff.operators.reach import launch_reach
+from liftoff.operators.reliability import adjusted_reliability
 from liftoff.operators.shifts import reliability_shifts
 from liftoff.operators.survival import first_failure_survival as survival
 from liftoff.plans import inputs, jobs
@@ -46,6 +48,7 @@ from liftoff.sources.catalog import qualified, store_table
 from liftoff.sources.csv import read_csv, write_csv
 from liftoff.sources.tables import LAUNCH_CORRECTIONS, LAUNCHES, table_path
 from liftoff.streaming import jobs as streams
+from liftoff.streaming.alerts import AlertLog, start_rocket_alerts
 from liftoff.streaming.matching import close_matches, correction_matches, start_correction_match
 from liftoff.streaming.sinks import UpsertLog
 from liftoff.streaming.sources import parquet_stream
@@ -478,6 +481,11 @@ def first_failure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival(inputs.launches(spark, data_dir))
 
 
+def rocket_reliability_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success rate of each rocket, drawn towards its era's where it has flown little, with an interval."""
+    return adjusted_reliability(inputs.launches(spark, data_dir))
+
+
 def operator_launch_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different launches each operator reported in any twelve months, from stored monthly summaries.
 
@@ -557,6 +565,15 @@ def streaming_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_matches(correction_matches(spark, log), inputs.corrections(spark, data_dir))
 
 
+def streaming_rocket_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on three failures in a row and on a year of silence, raised as launch records stream in."""
+    checkpoint, _ = _stream_run(spark, "stream-alerts")
+    log = AlertLog(checkpoint.rsplit("/", 1)[0] + "/log")
+    records = clean_launches(parquet_stream(spark, table_path(data_dir, LAUNCHES)))
+    streams.await_completion(start_rocket_alerts(records, log, checkpoint))
+    return log.close(spark)
+
+
 # --- building blocks exposed as queries ------------------------------------------------
 
 def validate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
