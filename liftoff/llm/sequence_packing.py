@@ -6,7 +6,8 @@ the one whose demands have the largest dot product with what the sequence has le
 Every piece is one segment, so that limit ends a sequence but favours no piece, and
 without prompts the largest piece that fits comes next. When no whole piece
 fits, one is cut to fill the rest. Documents longer than a sequence are cut first. What a
-partition has left at its end goes to sequences whose lengths are powers of two.
+partition has left at its end goes to sequences whose lengths are powers of two, as does a
+sequence that another limit ends early: those lengths need no padding.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from liftoff.llm.tokens import WordIds, tokenizer_json
 from liftoff.llm.words import pieces
 
 POOL = 512
+# Share of a sequence that may stay empty before it is cut to a power of two.
+PADDING = 1 / 64
 ROWS_OUT = 2_000
 _SCHEMA = pa.schema(
     [(c, pa.int64()) for c in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")] + [("ids", pa.binary())]
@@ -68,12 +71,10 @@ class _Pool:
         most = np.array([self.limits.tokens, self.limits.loss_tokens])
         open_, taken = np.ones(len(self.items), bool), []
         rest: list[tuple] = []
-        for used in range(self.limits.segments):
+        for _ in range(self.limits.segments):
             fits = np.flatnonzero(open_ & (self.demand <= left).all(1))
             if len(fits):
-                segments_left = (self.limits.segments - used) / self.limits.segments
-                score = (self.demand[fits] / most) @ (left / most) + segments_left / self.limits.segments
-                pick = int(fits[score.argmax()])
+                pick = int(fits[((self.demand[fits] / most) @ (left / most)).argmax()])
                 taken.append(self.items[pick])
                 left = left - self.demand[pick]
             else:
@@ -89,12 +90,26 @@ class _Pool:
                 left = left - self.needs(taken[-1])
                 rest.append((doc, start + size, ids[4 * size :], total, prompt))
             open_[pick] = False
+        if left[0] > PADDING * tokens and taken:
+            taken, spare = _cut(taken, 1 << (int(tokens - left[0]).bit_length() - 1))
+            rest += spare
         self.items = [x for x, o in zip(self.items, open_, strict=True) if o]
         self.demand = self.demand[open_]
         self.add([x for x in rest if x[2]])
         return taken
 
 
+def _cut(sequence: list[tuple], tokens: int) -> tuple[list[tuple], list[tuple]]:
+    """The first ``tokens`` tokens of a sequence, and the pieces beyond them."""
+    kept, spare = [], []
+    for doc, start, ids, total, prompt in sequence:
+        size = min(tokens, len(ids) // 4)
+        kept.append((doc, start, ids[: 4 * size], total, prompt))
+        spare.append((doc, start + size, ids[4 * size :], total, prompt))
+        tokens -= size
+    return [x for x in kept if x[2]], [x for x in spare if x[2]]
+
+
 def pack_pieces(docs: Iterable[tuple[int | None, bytes, int]], limits: Limits) -> Iterator[list[tuple]]:
     """Sequences (lists of pieces) of documents given as (doc_id, ids as bytes, prompt tokens)."""
     pool = _Pool(limits)

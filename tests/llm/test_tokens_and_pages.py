@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from liftoff.llm.capture_archive import capture_index, merge_runs, url_key, write_archives
-from liftoff.llm.sequence_packing import Limits, pack_documents
+from liftoff.llm.sequence_packing import Limits, pack_documents, pack_pieces
 from liftoff.llm.token_counts import count_by_chunks, count_tokens
 from liftoff.llm.tokens import tokenizer_json
 from liftoff.llm.url_filter import LABELLED_URLS, filter_urls, train_url_model
@@ -60,6 +60,15 @@ def test_packing(spark, texts, limits):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("limits", [Limits(), Limits(loss_tokens=1_500), Limits(segments=3)])
+def test_other_limits_leave_little_padding(limits):
+    """Forty thousand texts of five tokens, the first two of them a prompt, and some longer ones."""
+    docs = [(i, np.arange(5 if i % 100 else 700, dtype="<u4").tobytes(), 2) for i in range(40_000)]
+    lengths = [sum(len(piece[2]) // 4 for piece in sequence) for sequence in pack_pieces(iter(docs), limits)]
+    padded = sum(n if n & (n - 1) == 0 else limits.tokens for n in lengths)
+    assert sum(lengths) == sum(len(ids) // 4 for _, ids, _ in docs) > 0.98 * padded
+
+
 def test_archives(spark, tmp_path):
     """Pages made up for the test, with shared, short, empty and missing payloads and header-like text in one."""
     shared, tricky = "same page " * 20, "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\nb" * 5
