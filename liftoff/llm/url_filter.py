@@ -19,29 +19,36 @@ BUCKETS = 1 << 16
 GRAM_SIZES = (3, 4, 5)
 # Labelled rows used at most; the first ones by URL when there are more.
 MAX_LABELLED = 50_000
-ROUNDS = 300
-PENALTY = 1e-3
-# URLs without any telling n-gram score about 0.1.
-BLOCK_SCORE = 0.3
-
-# Invented examples of hosts and paths to block (1) and to allow (0).
-LABELLED_URLS = [(url, 1) for url in """
-http://casino-royal.example.org/play http://best-casino.example.net/bonus http://online-slots.example.org/win
-http://free-bets.example.net/odds http://poker-win.example.org/tables http://jackpot-city.example.net/spin
-http://cheap-pills.example.org/buy http://viagra-shop.example.net/order http://xxx-videos.example.org/watch
-http://adult-cams.example.net/live http://hot-singles.example.org/chat http://sex-dates.example.net/join
-http://cracked-games.example.org/keygen http://free-warez.example.net/serial http://win-money.example.org/fast
-http://payday-loans.example.net/apply http://replica-watches.example.org/sale http://spam-links.example.net/seo
-""".split()] + [(url, 0) for url in """
-http://news.example.org/world/2024 http://blog.example.net/travel/notes http://www.example.org/en/about
-http://library.example.net/catalogue http://university.example.org/physics http://museum.example.net/visit
-http://weather.example.org/today http://recipes.example.net/bread http://docs.example.org/guide/install
-http://forum.example.net/thread/512 http://science.example.org/article/88 http://m.example.net/de/1200
-http://city.example.org/council http://health.example.net/advice http://history.example.org/en/4711.html
-http://school.example.net/timetable http://music.example.org/reviews http://garden.example.net/tips/
-http://a.org http://b.net/ http://c.com/ http://www.d.org/en/1 http://m.weekly.example.org/en/22 http://m.these.example.net/de/7
-http://blog.others.example.org/fr/301.html http://those.example.net/es/64/ http://www.them.example.org/en/905
-""".split()]
+ROUNDS = 2_000
+PENALTY = 1e-4
+# Set on every fourth labelled URL, kept out of training: none of the ordinary ones scores higher.
+BLOCK_SCORE = 0.4
+
+# Words of hosts to block: gambling, adult content, pills, pirated goods, loans, advertising and spam.
+BLOCKED_WORDS = """
+casino poker slots betting bets jackpot roulette blackjack lottery gambling porn xxx adult sex sexy escorts hookup webcams nude milf
+viagra cialis pills steroids warez keygen cracked torrents replica payday loans ads adserver adclick tracker popunder banners spam phishing malware
+""".split()
+# Words of ordinary hosts, many with the letters of a blocked one inside.
+ALLOWED_WORDS = """
+essex sussex middlesex sextant sextet sparkasse cassette therapist cocktail peacock alphabet better tibet diabetes sorbet abetting adulthood adultery
+roads loads uploads downloads beads heads threads leads breads soundtrack racetrack tracks trackandfield spamalot spandau spanish spillway caterpillar pillow pillars
+slotcars timeslot pokerwork casing casablanca occasion torrential cracker nutcracker replicate denuded banner-makers payroll payments loanwords balloon advice address
+adventure admiral adsorption fishing dolphin malta software lotus allotment roulade jackdaw jacket black-forest gamble-family game garden news blog library university museum
+weather recipes docs forum science city health history school music travel physics kitchen weekly daily mobile shop market bank church football chess theatre radio
+village council hospital archive journal gallery railway airport harbour mountain river forest island castle bridge street house window table people others these
+""".split()
+# Both kinds of words stand beside the same others, under the same domains and before the same paths.
+_FORMS = ("{}", "www.{}", "best-{}", "{}-online", "my{}", "{}24", "free-{}", "{}-world", "new{}", "m.{}", "the-{}", "{}zone")
+_ENDS = (".com/", ".org/en/17", ".net/de/4051.html", ".co.uk/about", ".de/", ".info/index.html", ".example.org/fr/88", ".example.net/es/302", ".fr", ".example.com/news/2024/")
+
+# Hosts and paths to block (1) and to allow (0), each word in every form.
+LABELLED_URLS = [
+    (f"http://{form.format(word)}{_ENDS[(7 * i + j) % len(_ENDS)]}", label)
+    for words, label in ((BLOCKED_WORDS, 1), (ALLOWED_WORDS, 0))
+    for i, word in enumerate(words)
+    for j, form in enumerate(_FORMS)
+]
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 

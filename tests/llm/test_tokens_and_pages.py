@@ -116,3 +116,16 @@ def test_url_rules_and_model(spark):
     got = filter_urls(pages, rules, weights).orderBy("page_id").collect()
     assert [tuple(r)[1:5] for r in got] == list(urls.values())
     assert filter_urls(pages.limit(0), [], train_url_model(spark.createDataFrame([], "url string, label int"))).count() == 0
+
+
+def test_url_model_on_urls_kept_out(spark):
+    """Precision and recall on every fourth URL, and on names in forms that the table does not have."""
+    kept_out = LABELLED_URLS[::4]
+    weights = train_url_model(spark.createDataFrame([u for n, u in enumerate(LABELLED_URLS) if n % 4], "url string, label int"))
+    more = [("http://casino-of-gold.example.org/x", 1), ("http://cheappills.example.net/", 1), ("http://www.visitessex.example.org/", 0), ("http://roadside-peacock.example.com/a", 0)]
+    urls = dict(kept_out + more)
+    found = filter_urls(spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string"), [], weights).orderBy("page_id").collect()
+    blocked = {u for u, r in zip(urls, found, strict=True) if r.verdict == "block"}
+    bad = {u for u, label in urls.items() if label}
+    assert len(blocked & bad) >= 0.95 * max(len(blocked), len(bad))
+    assert all((u in blocked) == bool(label) for u, label in more)
