@@ -31,6 +31,15 @@ def test_csv_round_trip(spark, tmp_path):
         assert fh.readline().startswith("launch_id,date,rocket")
 
 
+def test_large_csv_output_is_cut_into_files(spark, tmp_path):
+    df = spark.createDataFrame(_odd_text_rows(), LAUNCH_SCHEMA).coalesce(1)
+    for compression, ending in (("none", ".csv"), ("gzip", ".csv.gz")):
+        path = tmp_path / compression
+        write_csv(df, str(path), compression=compression, rows_per_file=4)
+        assert sum(p.name.endswith(ending) for p in path.iterdir() if p.name[0] != ".") == 3  # nine rows
+        assert sorted(map(tuple, read_csv(spark, str(path), schema=df.schema).collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
 def test_write_modes(spark):
     name = f"t_{uuid.uuid4().hex[:8]}"
     df = spark.range(3).withColumnRenamed("id", "x")
