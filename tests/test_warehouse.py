@@ -1,10 +1,12 @@
 """Star schema and CSV deliveries."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
 from liftoff.plans import jobs
+from liftoff.session import checkpoint_root
 from liftoff.sources.catalog import table_scan
 from liftoff.sources.csv import write_csv
 from rows import EIGHT, EIGHT_ROCKETS, LAUNCH_SCHEMA, ROCKET_SCHEMA, launch
@@ -51,3 +53,16 @@ def test_csv_deliveries(spark, tmp_path, mode):
     stored = table_scan(spark, f"{prefix}enhanced_launches")
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(expected, key=str)
     assert dict(stored.dtypes)["launch_success"] == "int"
+
+
+def test_csv_delivery_leaves_no_scratch_files(spark, tmp_path):
+    def scratch():
+        return set(Path(checkpoint_root(spark).removeprefix("file:"), "liftoff-work").glob("*"))
+
+    write_csv(spark.createDataFrame(EIGHT, LAUNCH_SCHEMA), f"{tmp_path}/launches.csv")
+    write_csv(spark.createDataFrame(EIGHT_ROCKETS, ROCKET_SCHEMA), f"{tmp_path}/rockets.csv")
+    for name in ("launch_sites", "satellites"):
+        write_csv(spark.createDataFrame([("x",)], "comments string"), f"{tmp_path}/{name}.csv")
+    before = scratch()
+    jobs.csv_delivery(spark, str(tmp_path), "append", f"d{uuid.uuid4().hex[:8]}_")
+    assert scratch() == before
