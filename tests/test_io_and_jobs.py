@@ -63,6 +63,21 @@ def test_incremental_load_takes_late_rows_and_resumes(spark):
         assert out.select("load_batch").distinct().count() == 5
 
 
+def test_incremental_load_reads_the_source_as_often_for_many_months_as_for_few(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [launch(i, "r", "o", "e", 1.0, 1.0, 1, None, recorded=dt.datetime(2000, 1 + i % 12, 3)) for i in range(24)]
+    df = spark.createDataFrame(rows, LAUNCH_SCHEMA)
+    out = jobs.incremental_load(spark, df.mapInPandas(count, df.schema), f"inc_{uuid.uuid4().hex[:8]}", months_per_commit=1)
+    assert out.count() == 24
+    assert seen.value <= 4 * 24
+
+
 def test_incremental_load_takes_changed_rows_of_a_full_month(spark):
     def rows(ids, cost):
         return spark.createDataFrame([launch(i, "r", "o", "e", 1.0, cost, 1, None, recorded=dt.datetime(2000, 1, 3)) for i in ids], LAUNCH_SCHEMA)
