@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from liftoff.functions.dates import from_micros, micros
+from liftoff.operators.keys import split_by_keys
 from liftoff.streaming.sinks import UpsertLog
 
 # Hours that a correction waits for its launch record.
@@ -14,26 +15,55 @@ WAIT_HOURS = 7 * 24
 
 
 def _instant(time: Column) -> Column:
-    """An instant whose UTC clock reads like the wall clock; watermarks need one, and its hours never change length."""
+    """An instant whose UTC clock reads like the wall clock, so that its hours never change length."""
     return F.timestamp_micros(micros(time))
 
 
 def start_correction_match(
     launches: DataFrame, corrections: DataFrame, log: UpsertLog, checkpoint: str, wait_hours: int = WAIT_HOURS, lateness: str = "0 seconds", available_now: bool = True
 ) -> StreamingQuery:
-    """Join the two streams and store what each micro-batch decides in ``log``.
+    """Match the two streams and store what each micro-batch decides in ``log``.
 
     A match is stored as soon as both sides are there, a correction without a record once
     both streams have passed the end of its wait. So neither stream may run out of order by
     more than ``lateness`` between micro-batches, but either may run ahead of the other.
-    After a restart, waits end once both streams have brought something new.
-    Records are kept as state for later corrections; corrections only while they wait.
+
+    What has arrived is kept in folders beside the log, not in the memory of the executors.
+    Each micro-batch reads the ids and times of all records so far, and shuffles only those
+    that an open correction may need.
     """
-    records = launches.select(F.col("launch_id").alias("of_launch"), _instant(F.col("recorded_at")).alias("recorded")).withWatermark("recorded", lateness)
-    waiting = corrections.select("correction_id", "launch_id", _instant(F.col("corrected_at")).alias("corrected")).withWatermark("corrected", lateness)
-    in_time = F.col("recorded") <= F.col("corrected") + F.expr(f"INTERVAL '{int(wait_hours)}' HOUR")
-    decided = waiting.join(records, (F.col("launch_id") == F.col("of_launch")) & in_time, "left_outer").drop("of_launch")
-    writer = decided.writeStream.outputMode("append").foreachBatch(log.write).option("checkpointLocation", checkpoint)
+    records = launches.select("launch_id", _instant(F.col("recorded_at")).alias("at"), F.lit(None).cast(corrections.schema["correction_id"].dataType).alias("correction_id"), F.lit(True).alias("is_record"))
+    notes = corrections.select("launch_id", _instant(F.col("corrected_at")).alias("at"), "correction_id", F.lit(False).alias("is_record"))
+    arrived, clocks, opened = (UpsertLog(f"{log.path}-{part}", []) for part in ("arrived", "clocks", "open"))
+    wait = F.expr(f"INTERVAL '{int(wait_hours)}' HOUR")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived.write(batch, batch_id)
+        events = arrived.read_all(spark).where(F.col("batch_id") <= batch_id)
+        now = events.where(F.col("batch_id") == batch_id)
+        clocks.write(now.groupBy("is_record").agg(F.max("at").alias("at")), batch_id)
+        # Both streams have reached the earlier of their latest times; null until both have begun.
+        reached = clocks.read_all(spark).where(F.col("batch_id") <= batch_id).groupBy("is_record").agg(F.max("at").alias("at"))
+        clock = reached.agg(F.when(F.count("*") == 2, F.min("at") - F.expr(f"INTERVAL {lateness}")).alias("clock"))
+
+        waiting = now.where("not is_record").select("correction_id", "launch_id", F.col("at").alias("corrected"), F.lit(None).cast("timestamp").alias("before")).distinct()
+        if batch_id > 0:
+            left = opened.read_all(spark).where((F.col("batch_id") == batch_id - 1) & ~F.col("over"))
+            waiting = waiting.unionByName(left.select("correction_id", "launch_id", "corrected", F.col("recorded").alias("before")))
+        wanted, _ = split_by_keys(events.where("is_record").select("launch_id", "at"), "launch_id", waiting)
+        earliest = wanted.groupBy("launch_id").agg(F.min("at").alias("earliest"))
+        ends = F.col("corrected") + wait
+        result = waiting.join(earliest, "launch_id", "left").crossJoin(F.broadcast(clock)).select(
+            "correction_id", "launch_id", "corrected", "before",
+            F.when(F.col("earliest") <= ends, F.col("earliest")).alias("recorded"), F.coalesce(ends < F.col("clock"), F.lit(False)).alias("over"),
+        )
+        opened.write(result, batch_id)
+        stored = opened.read_all(spark).where(F.col("batch_id") == batch_id)
+        matched = F.col("recorded").isNotNull() & (F.col("before").isNull() | (F.col("recorded") < F.col("before")))
+        log.write(stored.where(matched | (F.col("recorded").isNull() & F.col("over"))).select("correction_id", "launch_id", "corrected", "recorded"), batch_id)
+
+    writer = records.unionByName(notes).writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
