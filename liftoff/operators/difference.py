@@ -6,9 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from liftoff.operators.keys import row_hash, split_by_keys
 from liftoff.session import materialize
 
 
+def _differing_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows differ in number or checksum; halves of the hash, as their sums fit a long."""
+
+    def signed(version: DataFrame, sign: int) -> DataFrame:
+        hashed = version.select(key, row_hash(version).alias("_hash"))
+        return hashed.select(key, F.lit(sign).alias("_rows"), (sign * F.col("_hash").bitwiseAND(0xFFFFFFFF)).alias("_low"), (sign * F.shiftright("_hash", 32)).alias("_high"))
+
+    sums = signed(new, 1).unionByName(signed(old, -1)).groupBy(key).agg(*[F.sum(c).alias(c) for c in ("_rows", "_low", "_high")])
+    return sums.where("_rows <> 0 or _low <> 0 or _high <> 0").select(key)
+
+
+def _with_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among the keys."""
+    listed, _ = split_by_keys(rows, key, keys)
+    return listed.join(keys.select(F.col(key).alias("_key")), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+
+
 def table_difference(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Keys whose rows differ between two versions with the same columns.
 
@@ -18,8 +36,14 @@ def table_difference(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     ``changed_columns``: for changed keys, the sorted names of columns whose set of values
     differs. Only the number of repeats differs where that is empty. The rows with a null
     key are compared like those of any other key.
+
+    Each version's rows are first summed up per key as their number and a checksum that
+    ignores their order. Whole rows are only compared for keys where these differ.
     """
     columns = old.columns
+    new = new.select(columns)
+    differing = materialize(_differing_keys(old, new, key), "differing-keys")
+    old, new = (_with_keys(version, key, differing) for version in (old, new))
     # Distinct rows with their number in each version; stored, as they are read twice.
     both = old.withColumn("_old", F.lit(1)).withColumn("_new", F.lit(0)).unionByName(new.withColumn("_old", F.lit(0)).withColumn("_new", F.lit(1)))
     rows = materialize(both.groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new")), "versions")

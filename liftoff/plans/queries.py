@@ -43,7 +43,7 @@ from liftoff.operators.reliability import adjusted_reliability
 from liftoff.operators.shifts import reliability_shifts
 from liftoff.operators.survival import first_failure_survival as survival
 from liftoff.plans import inputs, jobs
-from liftoff.session import fingerprint, scratch_path
+from liftoff.session import fingerprint, materialize, scratch_path
 from liftoff.sources.catalog import qualified, store_table
 from liftoff.sources.csv import read_csv, write_csv
 from liftoff.sources.tables import LAUNCH_CORRECTIONS, LAUNCHES, table_path
@@ -471,7 +471,7 @@ def organisation_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def launch_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches added, removed or changed between the records of the end of 2023 and the corrected ones of today."""
-    launches = inputs.launches(spark, data_dir)
+    launches = materialize(inputs.launches(spark, data_dir), "launches")  # both versions are read several times
     old = launches.where(F.col("recorded_at") < F.lit("2024-01-01").cast("timestamp_ntz"))
     return table_difference(old, merge_corrections(launches, inputs.corrections(spark, data_dir)), "launch_id")
 

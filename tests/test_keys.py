@@ -1,5 +1,6 @@
 """Rows told apart by a list of keys, and what is built on it."""
 
+from liftoff.operators.difference import _differing_keys
 from liftoff.operators.keys import split_by_keys
 
 
@@ -11,3 +12,10 @@ def test_no_row_with_a_listed_key_is_missed(spark):
     assert {3, 7, 1999} <= found and len(found) < 10
     assert not found & rest and len(found) + len(rest) == 2000
     assert split_by_keys(rows, "id", keys.limit(0))[1].count() == 2000
+
+
+def test_only_keys_with_different_rows_are_compared_in_full(spark):
+    kind = "id long, a string, b double"
+    old = spark.createDataFrame([(1, "x", 0.0), (1, "y", None), (2, None, 1.0), (3, "z", 1.0), (None, "n", 1.0)], kind)
+    new = spark.createDataFrame([(1, "y", None), (1, "x", -0.0), (2, "1.0", None), (3, "z", 1.0), (3, "z", 1.0), (None, "n", 1.0)], kind)
+    assert sorted(r.id for r in _differing_keys(old, new, "id").collect()) == [2, 3]
