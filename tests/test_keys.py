@@ -2,6 +2,7 @@
 
 from liftoff.operators.difference import _differing_keys
 from liftoff.operators.keys import split_by_keys
+from liftoff.operators.quality import quality_report
 
 
 def test_no_row_with_a_listed_key_is_missed(spark):
@@ -19,3 +20,11 @@ def test_only_keys_with_different_rows_are_compared_in_full(spark):
     old = spark.createDataFrame([(1, "x", 0.0), (1, "y", None), (2, None, 1.0), (3, "z", 1.0), (None, "n", 1.0)], kind)
     new = spark.createDataFrame([(1, "y", None), (1, "x", -0.0), (2, "1.0", None), (3, "z", 1.0), (3, "z", 1.0), (None, "n", 1.0)], kind)
     assert sorted(r.id for r in _differing_keys(old, new, "id").collect()) == [2, 3]
+
+
+def test_quality_report_groups_by_a_hash_instead_of_whole_rows(spark):
+    rows = spark.createDataFrame([("a", None, -1.0), ("a", None, -1.0), (None, "a", -1.0), ("", "a", 2.0)], "x string, y string, launch_cost_m_usd double")
+    report = quality_report(rows)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [x#" in line]
+    assert [r.Count for r in report.collect()] == [3, 1, 3, 0]
