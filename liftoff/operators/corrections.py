@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from liftoff.functions.numeric import nan_to_null
 from liftoff.functions.text import fold_text
+from liftoff.operators.keys import split_by_keys
 
 FIELDS = ("launch_cost_m_usd", "payload_mass_kg", "launch_success", "failure_mode")
 
@@ -47,8 +48,9 @@ def apply_corrections(launches: DataFrame, state: DataFrame) -> DataFrame:
 
     Every row of a launch_id is corrected alike; rows without corrections and
     corrections for unknown launch_ids pass through / add nothing. Columns keep
-    their names, order and types.
+    their names, order and types. Only rows that may have a correction are shuffled.
     """
+    launches, untouched = split_by_keys(launches, "launch_id", state)
     s = state.withColumnRenamed("launch_id", "_cid")
     joined = launches.join(s, launches["launch_id"] == s["_cid"], "left")
     kept = joined.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
@@ -58,7 +60,7 @@ def apply_corrections(launches: DataFrame, state: DataFrame) -> DataFrame:
             cols.append(F.coalesce(F.col(f"_u_{c}.v"), launches[c]).cast(launches.schema[c].dataType).alias(c))
         else:
             cols.append(launches[c])
-    return kept.select(*cols)
+    return kept.select(*cols).unionByName(untouched)
 
 
 def merge_corrections(launches: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Rows told apart by a list of keys, and what is built on it."""
 
+from liftoff.operators.corrections import apply_corrections, correction_state
 from liftoff.operators.difference import _differing_keys
 from liftoff.operators.keys import split_by_keys
 from liftoff.operators.quality import quality_report
@@ -22,6 +23,17 @@ def test_only_keys_with_different_rows_are_compared_in_full(spark):
     assert sorted(r.id for r in _differing_keys(old, new, "id").collect()) == [2, 3]
 
 
+def test_launches_without_a_correction_are_not_joined(spark):
+    launches = spark.range(1000).selectExpr(
+        "id AS launch_id", "1D AS launch_cost_m_usd", "1D AS payload_mass_kg", "1 AS launch_success", "'' AS failure_mode"
+    )
+    corrections = spark.sql("SELECT 5L AS launch_id, 1L AS correction_id, timestamp_ntz'2020-01-01' AS corrected_at, 'update' AS action, "
+                            "9D AS launch_cost_m_usd, 1D AS payload_mass_kg, 1 AS launch_success, '' AS failure_mode")
+    merged = apply_corrections(launches, correction_state(corrections))
+    assert merged._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+    assert {r.launch_id: r.launch_cost_m_usd for r in merged.collect()} == {i: 9.0 if i == 5 else 1.0 for i in range(1000)}
+
+
 def test_quality_report_groups_by_a_hash_instead_of_whole_rows(spark):
     rows = spark.createDataFrame([("a", None, -1.0), ("a", None, -1.0), (None, "a", -1.0), ("", "a", 2.0)], "x string, y string, launch_cost_m_usd double")
     report = quality_report(rows)
