@@ -33,9 +33,9 @@ from liftoff.session import materialize
 # same in both models, whatever their sizes: else the smaller one would find all that is new the likelier.
 ALONE = 0.4
 UNSEEN = 0.1
-# Text in a block, and text for which there is a bucket.
-BLOCK_BYTES = 1 << 24
-BUCKET_BYTES = 1 << 25
+# Text in a block, and text for which there is a bucket. A task needs about 25 times as much memory.
+BLOCK_BYTES = 1 << 23
+BUCKET_BYTES = 1 << 23
 MIN_BUCKETS = 64
 # The end of a text (also what comes before its first word) among the hashes of words.
 END = np.uint64(0)
