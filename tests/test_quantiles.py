@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from liftoff.operators.quantiles import approx_quantiles, exact_quantiles, order_bucket
 
@@ -39,6 +40,18 @@ def test_against_numpy(spark):
             assert getattr(got[k], name) == pytest.approx(float(np.percentile(vals, p * 100)), rel=1e-12, abs=1e-9)
 
 
+def test_few_groups_are_not_shuffled_by_value(spark):
+    df = spark.createDataFrame(_data(), "k string, v double").withColumn("w", F.lit(2))
+    probs = {"q1": 0.25, "med": 0.5, "q3": 0.75, "p9": 0.9}
+    for weight in (None, "w"):
+        few = exact_quantiles(df, ["k"], "v", probs, weight, few_groups=True)
+        assert sorted(few.collect(), key=str) == sorted(exact_quantiles(df, ["k"], "v", probs, weight).collect(), key=str)
+    unique = spark.range(100_000).select(F.col("id").cast("double").alias("v"))
+    few = exact_quantiles(unique, [], "v", {"med": 0.5}, few_groups=True)
+    assert few.first().med == 49_999.5
+    assert "BroadcastHashJoin" in few._jdf.queryExecution().executedPlan().toString()
+
+
 def test_global(spark):
     vals = [float(x) for x in range(1, 11)] + [10.0]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
