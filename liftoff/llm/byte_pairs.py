@@ -1,36 +1,32 @@
-"""Byte-level BPE with Spark's own functions: texts to token ids, and ids back to bytes.
-
-A text is cut into words by a pattern. The ids of a word start as those of its bytes;
-a fold then merges the neighbours of the lowest rank until none is left to merge. The
-merges are a constant of the plan: a map from two ids to the merged one, which is also its
-rank. Maps are searched entry by entry, so each is dealt out over many small ones by hash.
-The words of the vocabulary and the most frequent words of a sample of the texts are folded
-once and kept as a constant as well; any other word is folded where it stands. So texts are
-read once and never shuffled, and the constants have a fixed size.
+"""Byte-level BPE: texts to token ids, and ids back to bytes.
+
+Spark cuts a text into words by a pattern. The ids of a word start as those of its bytes;
+then the neighbours of the lowest rank are merged until none is left to merge. That is
+done in Arrow batches: each worker merges a word once per batch at most and remembers
+the words that it has seen. Texts are read once and never shuffled.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-import math
 import os
-import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What counts as one word; merges never cross its ends.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Texts whose words are counted, and how many of their words are kept as a constant.
-SAMPLE_TEXTS = 20_000
-KNOWN_WORDS = 100_000
+# Words whose ids a worker remembers; when there are more, it starts afresh.
+KNOWN_WORDS = 300_000
 
-_SLOTS = 1 << 16
-# Ids are below 2**20; a word in longer form than this is merged everywhere at once.
-_ID_BITS = 20
+# Above all ranks: two ids that are never merged.
+_NO_RANK = 1 << 62
+# Bytes from which on merging one place at a time would take too long.
 _LONG_WORD = 200
 
 
@@ -65,113 +61,79 @@ def merges(ranks: dict[bytes, int]) -> dict[tuple[int, int], int]:
     return found
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _constant(value: object, kind: str) -> Column:
     """Plain data as a constant, which the optimizer reads once."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
-def _dealt(items: dict[str, object], slot: Callable[[str], int]) -> list[dict[str, object]]:
-    maps: list[dict[str, object]] = [{} for _ in range(_SLOTS)]
-    for key, value in items.items():
-        maps[slot(key)][key] = value
-    return maps
-
-
-def _fold(word: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of one word."""
-    pairs = {str(a << _ID_BITS | b): rank for (a, b), rank in merges(ranks).items()}
-    constant = _constant(_dealt(pairs, lambda key: int(key) % (_SLOTS - 1)), "array<map<string,int>>").cast("array<map<bigint,int>>")
-    byte_ids = _constant([ranks[bytes([i])] for i in range(256)], "array<int>")
-    none, places = 1 << 62, 1 << 32
-
-    def merged(table: Column) -> Column:
-        def rank_and_place(ids: Column) -> Column:
-            """The lowest-ranked pair of neighbours, as its rank above 32 bits for its place."""
-            def looked_up(a: Column, i: Column) -> Column:
-                key = a.cast("long") * (1 << _ID_BITS) + F.get(ids, i + 1)
-                return _let(key, lambda k: F.element_at(F.get(table, (k % (_SLOTS - 1)).cast("int")), k)).cast("long") * places + i
-
-            return F.coalesce(F.array_min(F.transform(ids, looked_up)), F.lit(none))
-
-        def merge(state: Column, _: Column) -> Column:
-            ids = state["ids"]
-
-            def at(low: Column) -> Column:
-                rank, place = F.shiftright(low, 32).cast("int"), low.bitwiseAND(places - 1).cast("int")
-                once = F.filter(F.transform(ids, lambda x, i: F.when(i == place, rank).when(i != place + 1, x)), lambda x: x.isNotNull())
-                marked = F.concat(F.lit("<"), F.array_join(ids.cast("array<string>"), "><"), F.lit(">"))
-                pair = F.concat(F.lit("<"), F.get(ids, place), F.lit("><"), F.get(ids, place + 1), F.lit(">"))
-                everywhere = F.split(F.btrim(F.replace(marked, pair, F.concat(F.lit("<"), rank, F.lit(">"))), F.lit("<>")), "><").cast("array<int>")
-                new = F.when(low == none, ids).when(F.size(ids) > _LONG_WORD, everywhere).otherwise(once)
-                return F.struct(new.alias("ids"), (low != none).alias("more"))
-
-            return F.when(state["more"], _let(rank_and_place(ids), at)).otherwise(state)
-
-        first = F.transform(F.split(F.decode(word.cast("binary"), "ISO-8859-1"), ""), lambda c: F.get(byte_ids, F.ascii(c)))
-        start = F.struct(first.alias("ids"), F.lit(True).alias("more"))
-        # Each step uses up one rank. Long words take their steps in rounds, so that they can stop early.
-        size, root = F.octet_length(word), math.isqrt(len(ranks)) + 1
-        rounds = F.when(size > _LONG_WORD, root).otherwise(1)
-        steps = F.when(size > _LONG_WORD, root).otherwise(size)
-        return F.aggregate(
-            F.sequence(F.lit(1), rounds), start, lambda s, _: F.when(s["more"], F.aggregate(F.sequence(F.lit(1), steps), s, merge)).otherwise(s)
-        )["ids"]
-
-    return _let(constant, merged)
-
-
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("(?U)" + PATTERN), F.lit(0))
 
 
-def _frequent(docs: DataFrame, ranks: dict[bytes, int], sample_texts: int, known_words: int) -> dict[str, str]:
-    """Ids of the most frequent words that the vocabulary lacks, from at most about ``sample_texts`` texts."""
-    rows = docs.count()
-    sample = docs.select("text").sample(min(1.0, sample_texts / max(rows, 1)), seed=1)
-    whole = [piece.decode() for piece in ranks if _is_text(piece)]
-    vocabulary = docs.sparkSession.createDataFrame([(w,) for w in whole], "word string")
-    words = sample.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").count()
-    top = words.join(vocabulary, "word", "left_anti").where(~F.col("word").rlike("[\\x01\\x02]|.{65}")).orderBy(F.desc("count"), "word").limit(known_words)
-    folded = top.repartition(docs.sparkSession.sparkContext.defaultParallelism).select("word", F.array_join(_fold(F.col("word"), ranks).cast("array<string>"), " ").alias("ids"))
-    return {r.word: r.ids for r in folded.collect()}
-
-
-def _is_text(piece: bytes) -> bool:
-    try:
-        piece.decode()
-    except UnicodeDecodeError:
-        return False
-    return True
-
-
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], sample_texts: int = SAMPLE_TEXTS, known_words: int = KNOWN_WORDS) -> DataFrame:
+def merge_word(word: bytes, byte_ids: list[int], pairs: dict[tuple[int, int], int]) -> list[int]:
+    """The ids of one word."""
+    ids = [byte_ids[b] for b in word]
+    found = [pairs.get(pair, _NO_RANK) for pair in zip(ids, ids[1:])]
+    while found and (low := min(found)) != _NO_RANK:
+        if len(ids) > _LONG_WORD:  # all places of the pair at once, from left to right
+            merged, i = [], 0
+            while i < len(ids):
+                joins = i < len(found) and found[i] == low
+                merged.append(low if joins else ids[i])
+                i += 2 if joins else 1
+            ids = merged
+            found = [pairs.get(pair, _NO_RANK) for pair in zip(ids, ids[1:])]
+        else:
+            i = found.index(low)
+            ids[i : i + 2] = [low]
+            del found[i]
+            if i:
+                found[i - 1] = pairs.get((ids[i - 1], low), _NO_RANK)
+            if i < len(found):
+                found[i] = pairs.get((low, ids[i + 1]), _NO_RANK)
+    return ids
+
+
+def _encoder(ranks: dict[bytes, int], known_words: int) -> Callable[[Column], Column]:
+    """A function from the words of a text to its ids."""
+    pairs, byte_ids = merges(ranks), [ranks[bytes([i])] for i in range(256)]
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[bytes, np.ndarray] = {}
+        for texts in batches:
+            words = texts.flatten().cast(pa.binary()).dictionary_encode()
+            ids = []
+            for word in words.dictionary.to_pylist():
+                found = known.get(word)
+                if found is None:
+                    found = np.array(merge_word(word, byte_ids, pairs), np.int32)
+                    if len(known) >= known_words:
+                        known.clear()
+                    known[word] = found
+                ids.append(found)
+            yield _laid_out(texts, words.indices.to_numpy(), ids)
+
+    return F.arrow_udf(encode, "array<int>")
+
+
+def _laid_out(texts: pa.ListArray, words: np.ndarray, ids: list[np.ndarray]) -> pa.ListArray:
+    """The ids of each text's words one after another; ``words`` are places in ``ids``, those of all texts in a row."""
+    sizes = np.array([len(x) for x in ids], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    ends = np.concatenate([[0], np.cumsum(sizes[words])]).astype(np.int64)
+    places = np.arange(ends[-1]) + np.repeat(starts[words] - ends[:-1], sizes[words])
+    values = np.concatenate([*ids, np.zeros(0, np.int32)])[places]
+    bounds = texts.offsets.to_numpy()
+    return pa.ListArray.from_arrays(pa.array(ends[bounds - bounds[0]], pa.int32()), pa.array(values, pa.int32()))
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], known_words: int = KNOWN_WORDS) -> DataFrame:
     """The rows of a table with a ``text``, and its token ids as ``ids`` (a column of that name is replaced).
 
     A null or empty text has no ids. Repeated rows stay, all texts are encoded whole, and
-    strings that other tokenizers treat as special are plain text. The sample decides only
-    which words are looked up instead of folded.
+    strings that other tokenizers treat as special are plain text.
     """
-    known = {piece.decode(): str(rank) for piece, rank in ranks.items() if _is_text(piece)}
-    known |= _frequent(docs, ranks, sample_texts, known_words)
-    # One string per slot: <1>word<2>ids<1>word<2>ids<1>, with two control characters as marks.
-    lines = ["\1"] * _SLOTS
-    for word, ids in known.items():
-        lines[zlib.crc32(word.encode()) % _SLOTS] += f"{word}\2{ids}\1"
-    table = _constant(lines, "array<string>")
-
-    def ids(word: Column) -> Column:
-        line = F.get(table, (F.crc32(word.cast("binary")) % _SLOTS).cast("int"))
-        after = F.call_function("substring_index", line, F.concat(F.lit("\1"), word, F.lit("\2")), F.lit(-1))
-        found = F.substring_index(after, "\1", 1)  # nothing, where the line lacks the word
-        return _let(found, lambda x: F.when(x != "", x).otherwise(F.array_join(_fold(word, ranks).cast("array<string>"), " ")))
-
-    joined = F.array_join(F.transform(_words(F.col("text")), ids), " ")
-    return docs.withColumn("ids", F.when(F.length("text") > 0, F.split(joined, " ").cast("array<int>")).otherwise(F.array().cast("array<int>")))
+    return docs.withColumn("ids", _encoder(ranks, known_words)(_words(F.col("text"))))
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -122,6 +122,15 @@ def test_byte_pairs(spark, ranks):
     assert encode_texts(docs.limit(0), ranks).count() == 0
 
 
+def test_encoding_reads_no_texts_beforehand(spark, ranks):
+    spark.sparkContext.setJobGroup("encode", "no job expected")
+    try:
+        encode_texts(spark.range(5).select(F.concat(F.lit("zqxword"), "id").alias("text")), ranks)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("encode")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_merges_need_learnt_ranks():
     assert merges({b"a": 0, b"b": 1, b"ab": 2, b"aba": 3}) == {(0, 1): 2, (2, 0): 3}
     with pytest.raises(ValueError):
